@@ -1,0 +1,67 @@
+-- Live rows, line items and today's impressions per site, cluster and targeting label.
+WITH params AS (SELECT {as_of} AS as_of),
+items AS (
+  SELECT l.*,
+         (CASE WHEN json_valid(l.pages) THEN CAST(json(l.pages) AS VARCHAR) ELSE 'null' END) AS pages_j,
+         CASE
+           WHEN l.audience_dmp IS NOT NULL THEN 'segmented_dmp'
+           WHEN (CASE WHEN json_valid(l.audience) THEN CAST(json(l.audience) AS VARCHAR) ELSE 'null' END) NOT IN ('null', '[]', '') THEN 'segmented_audience'
+           WHEN (CASE WHEN json_valid(l.context) THEN CAST(json(l.context) AS VARCHAR) ELSE 'null' END) NOT IN ('null', '[]', '') THEN 'segmented_context'
+           WHEN (CASE WHEN json_valid(l.geolocation) THEN CAST(json(l.geolocation) AS VARCHAR) ELSE 'null' END) NOT IN ('null', '[]', '') THEN 'segmented_geo'
+           ELSE 'ros'
+         END AS targeting_type
+  FROM line_item l
+),
+live AS (
+  SELECT c.site_id, i.line_item_id, i.campaign_id, c.campaign_type, c.priority AS campaign_priority,
+         c.advertiser_id AS owner, c.account_id,
+         regexp_extract(i.pages_j, 'ML_MAIN_SLIDER_(PRIMARY|HIGH|MEDIUM)', 1) AS slider_level,
+         i.end_date, i.targeting_type = 'ros' AS is_ros, i.targeting_type, i.name AS li_name, c.name AS camp_name
+  FROM items i
+  JOIN campaign c ON i.campaign_id = c.campaign_id
+  CROSS JOIN params p
+  WHERE c.status = 'active'
+    AND c.campaign_type IN ('PROGRAMMATIC', 'GUARANTEED')
+    AND (CASE WHEN json_valid(c.tags) THEN CAST(json(c.tags) AS VARCHAR) ELSE 'null' END) = 'null'
+    AND c.site_id IN ('MLA', 'MLB', 'MLM', 'MLC', 'MLU', 'MCO', 'MPE')
+    AND regexp_matches(i.pages_j, 'ML_MAIN_SLIDER_(PRIMARY|HIGH|MEDIUM)')
+    AND i.start_date <= p.as_of AND p.as_of <= i.end_date
+),
+clustered AS (
+  SELECT *,
+         CASE WHEN campaign_type = 'GUARANTEED' THEN 'PRIORIDAD_0'
+              WHEN slider_level = 'PRIMARY' THEN 'PRIORIDAD_PRINCIPAL'
+              WHEN slider_level = 'HIGH' THEN 'PRIORIDAD_ALTA'
+              WHEN slider_level = 'MEDIUM' THEN 'PRIORIDAD_MEDIA'
+              ELSE 'UNKNOWN' END AS priority_cluster
+  FROM live
+  WHERE slider_level IS NOT NULL
+),
+clustered_ranked AS (
+  SELECT *, CAST(CASE priority_cluster WHEN 'PRIORIDAD_0' THEN 1 WHEN 'PRIORIDAD_PRINCIPAL' THEN 2
+                      WHEN 'PRIORIDAD_ALTA' THEN 3 WHEN 'PRIORIDAD_MEDIA' THEN 4 ELSE 5 END AS INTEGER) AS cluster_rank
+  FROM clustered
+),
+zones AS (
+  SELECT z.site_id, CAST(p.as_of AT TIME ZONE z.tz AS DATE) AS today
+  FROM site_timezone z CROSS JOIN params p
+  WHERE z.site_id IN ('MLA', 'MLB', 'MLM', 'MLC', 'MLU', 'MCO', 'MPE')
+),
+sums_today AS (
+  SELECT m.sit_site_id AS site_id, m.line_item_id,
+         CAST(SUM(m.prints_qty) AS BIGINT) AS impressions, CAST(SUM(m.clicks_qty) AS BIGINT) AS clicks
+  FROM metrics_daily m JOIN zones z ON m.sit_site_id = z.site_id
+  WHERE m.event_local_dt BETWEEN z.today - 0 AND z.today - 0
+  GROUP BY m.sit_site_id, m.line_item_id
+),
+perf_today AS (
+  SELECT c.site_id, c.priority_cluster, c.cluster_rank, c.line_item_id, c.campaign_id, c.campaign_type, c.campaign_priority,
+         COALESCE(s.impressions, 0) AS impressions, COALESCE(s.clicks, 0) AS clicks,
+         COALESCE(s.clicks, 0) / NULLIF(COALESCE(s.impressions, 0), 0) AS ctr,
+         c.owner, CAST(c.end_date AT TIME ZONE 'UTC' AS VARCHAR) AS end_date, c.end_date AS end_ts, c.is_ros,
+         c.targeting_type, c.li_name, c.camp_name
+  FROM clustered_ranked c LEFT JOIN sums_today s ON c.site_id = s.site_id AND c.line_item_id = s.line_item_id
+)
+SELECT site_id, priority_cluster, targeting_type, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT line_item_id) AS BIGINT) AS line_items, CAST(sum(impressions) AS BIGINT) AS impressions
+FROM perf_today GROUP BY 1, 2, 3
