@@ -42,8 +42,8 @@ def _now(as_of: Instant) -> _dt.datetime:
     return config.to_instant(as_of)
 
 
-def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    return output_dir or job_dir(spark, name)
+def _out(spark: SparkSession, output_dir: str | None, name: str, base_dir: str) -> str:
+    return output_dir or job_dir(spark, name, base_dir)
 
 
 # The live inventory and the report.
@@ -174,7 +174,7 @@ def report_snapshots(
 ) -> DataFrame:
     instants = timeline.check_instants(instants)
     tables = read_report_tables(spark, base_dir)
-    return backfill.backfill_report_snapshots(spark, tables, instants, _out(spark, output_dir, "report_snapshots"))
+    return backfill.backfill_report_snapshots(spark, tables, instants, _out(spark, output_dir, "report_snapshots", base_dir))
 
 
 # Audits.
@@ -221,7 +221,7 @@ def placement_regex_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 def audit_suite(spark: SparkSession, base_dir: str, as_of: Instant = None, output_dir: str | None = None) -> DataFrame:
     as_of = _now(as_of)
     tables = read_report_tables(spark, base_dir)
-    return audit_suite_plan.run_audit_suite(spark, tables, _out(spark, output_dir, "audit_suite"), as_of)
+    return audit_suite_plan.run_audit_suite(spark, tables, _out(spark, output_dir, "audit_suite", base_dir), as_of)
 
 
 # Data quality.
@@ -283,7 +283,7 @@ def unknown_site_values(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_export(spark: SparkSession, base_dir: str, as_of: Instant = None, output_dir: str | None = None) -> DataFrame:
     as_of = _now(as_of)
     tables = read_report_tables(spark, base_dir)
-    return publish.publish_feed_export(spark, tables, _out(spark, output_dir, "feed_export"), as_of)
+    return publish.publish_feed_export(spark, tables, _out(spark, output_dir, "feed_export", base_dir), as_of)
 
 
 def multi_period_feed(spark: SparkSession, base_dir: str, as_of: Instant = None, cap: int | None = config.EXPORT_ROWS_PER_CLUSTER) -> DataFrame:
@@ -295,7 +295,7 @@ def multi_period_feed(spark: SparkSession, base_dir: str, as_of: Instant = None,
 def dashboard_feed_export(spark: SparkSession, base_dir: str, as_of: Instant = None, output_path: str | None = None) -> DataFrame:
     as_of = _now(as_of)
     tables = read_report_tables(spark, base_dir)
-    target = output_path or f"{job_dir(spark, 'dashboard_feed_export')}/data.json"
+    target = output_path or f"{job_dir(spark, 'dashboard_feed_export', base_dir)}/data.json"
     return publish.publish_dashboard_feed(spark, tables, target, as_of)
 
 
@@ -305,7 +305,7 @@ def feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_snapshot_quarantine(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the fetched documents, store records and quarantine, and return the quarantine."""
-    base = _out(spark, output_dir, "feed_snapshots")
+    base = _out(spark, output_dir, "feed_snapshots", base_dir)
     _records, quarantine = feed_tables.store_feed_snapshots(
         spark, read_table(spark, base_dir, "feed_snapshot"), f"{base}/records", f"{base}/quarantine"
     )
@@ -324,7 +324,7 @@ def feed_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_feed_ingest(
     spark: SparkSession, base_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None
 ) -> DataFrame:
-    base = _out(spark, output_dir, "streaming_feed_ingest")
+    base = _out(spark, output_dir, "streaming_feed_ingest", base_dir)
     return feed_ingest.streaming_feed_ingest(
         spark, table_path(base_dir, "feed_snapshot"), base, checkpoint_dir or f"{base}/_checkpoint"
     )
@@ -395,7 +395,7 @@ def dashboard_all_views(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_metrics_daily(
     spark: SparkSession, base_dir: str, table_dir: str | None = None, quarantine_dir: str | None = None
 ) -> DataFrame:
-    base = job_dir(spark, "ingest_metrics_daily") if table_dir is None or quarantine_dir is None else None
+    base = job_dir(spark, "ingest_metrics_daily", base_dir) if table_dir is None or quarantine_dir is None else None
     return ingest.ingest_metrics_daily(
         spark,
         table_path(base_dir, "metrics_daily"),
@@ -413,14 +413,14 @@ def delivery_summary_merge(
     """Merge increments up to each cut point, and finally up to the current instant."""
     points = [config.to_instant(p) for p in (cut_points or [])] + [_now(None)]
     return summary_merge.delivery_summary_merge(
-        spark, read_table(spark, base_dir, "metrics_daily"), _out(spark, summary_dir, "delivery_summary"), points
+        spark, read_table(spark, base_dir, "metrics_daily"), _out(spark, summary_dir, "delivery_summary", base_dir), points
     )
 
 
 def streaming_site_day_totals(
     spark: SparkSession, base_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None
 ) -> DataFrame:
-    base = _out(spark, output_dir, "streaming_site_day_totals")
+    base = _out(spark, output_dir, "streaming_site_day_totals", base_dir)
     return delivery_totals.streaming_site_day_totals(
         spark, table_path(base_dir, "metrics_daily"), base, checkpoint_dir or f"{base}/_checkpoint"
     )
@@ -436,7 +436,7 @@ def streaming_window_metrics(
 ) -> DataFrame:
     config.check_choice("time_window", time_window, config.TIME_WINDOWS)
     as_of = _now(as_of)
-    base = _out(spark, output_dir, "streaming_window_metrics")
+    base = _out(spark, output_dir, "streaming_window_metrics", base_dir)
     return delivery_totals.streaming_window_metrics(
         spark,
         read_report_tables(spark, base_dir),

@@ -1,0 +1,65 @@
+-- The export report at every hour from 2025-05-01 00:00 to 2025-05-08 23:00 UTC.
+WITH instants AS (SELECT range AS as_of FROM range(TIMESTAMPTZ '2025-05-01 00:00:00+00', TIMESTAMPTZ '2025-05-08 23:00:01+00', INTERVAL 1 HOUR)),
+items AS (
+  SELECT l.*,
+         (CASE WHEN json_valid(l.pages) THEN CAST(json(l.pages) AS VARCHAR) ELSE 'null' END) AS pages_j,
+         CASE
+           WHEN l.audience_dmp IS NOT NULL THEN 'segmented_dmp'
+           WHEN (CASE WHEN json_valid(l.audience) THEN CAST(json(l.audience) AS VARCHAR) ELSE 'null' END) NOT IN ('null', '[]', '') THEN 'segmented_audience'
+           WHEN (CASE WHEN json_valid(l.context) THEN CAST(json(l.context) AS VARCHAR) ELSE 'null' END) NOT IN ('null', '[]', '') THEN 'segmented_context'
+           WHEN (CASE WHEN json_valid(l.geolocation) THEN CAST(json(l.geolocation) AS VARCHAR) ELSE 'null' END) NOT IN ('null', '[]', '') THEN 'segmented_geo'
+           ELSE 'ros'
+         END AS targeting_type
+  FROM line_item l
+),
+live AS (
+  SELECT c.site_id, i.line_item_id, i.campaign_id, c.campaign_type, c.priority AS campaign_priority,
+         c.advertiser_id AS owner, c.account_id,
+         regexp_extract(i.pages_j, 'ML_MAIN_SLIDER_(PRIMARY|HIGH|MEDIUM)', 1) AS slider_level,
+         i.end_date, i.targeting_type = 'ros' AS is_ros, i.targeting_type, p.as_of AS instant, i.name AS li_name, c.name AS camp_name
+  FROM items i
+  JOIN campaign c ON i.campaign_id = c.campaign_id
+  CROSS JOIN instants p
+  WHERE c.status = 'active'
+    AND c.campaign_type IN ('PROGRAMMATIC', 'GUARANTEED')
+    AND (CASE WHEN json_valid(c.tags) THEN CAST(json(c.tags) AS VARCHAR) ELSE 'null' END) = 'null'
+    AND c.site_id IN ('MLA', 'MLB', 'MLM', 'MLC', 'MLU', 'MCO', 'MPE')
+    AND regexp_matches(i.pages_j, 'ML_MAIN_SLIDER_(PRIMARY|HIGH|MEDIUM)')
+    AND i.start_date <= p.as_of AND p.as_of <= i.end_date
+),
+clustered AS (
+  SELECT *,
+         CASE WHEN campaign_type = 'GUARANTEED' THEN 'PRIORIDAD_0'
+              WHEN slider_level = 'PRIMARY' THEN 'PRIORIDAD_PRINCIPAL'
+              WHEN slider_level = 'HIGH' THEN 'PRIORIDAD_ALTA'
+              WHEN slider_level = 'MEDIUM' THEN 'PRIORIDAD_MEDIA'
+              ELSE 'UNKNOWN' END AS priority_cluster
+  FROM live
+  WHERE slider_level IS NOT NULL
+),
+clustered_ranked AS (
+  SELECT *, CAST(CASE priority_cluster WHEN 'PRIORIDAD_0' THEN 1 WHEN 'PRIORIDAD_PRINCIPAL' THEN 2
+                      WHEN 'PRIORIDAD_ALTA' THEN 3 WHEN 'PRIORIDAD_MEDIA' THEN 4 ELSE 5 END AS INTEGER) AS cluster_rank
+  FROM clustered
+),
+zones AS (
+  SELECT z.site_id, p.as_of AS instant, CAST(p.as_of AT TIME ZONE z.tz AS DATE) AS today
+  FROM site_timezone z CROSS JOIN instants p
+  WHERE z.site_id IN ('MLA', 'MLB', 'MLM', 'MLC', 'MLU', 'MCO', 'MPE')
+),
+daily AS (SELECT sit_site_id, line_item_id, event_local_dt, CAST(sum(prints_qty) AS BIGINT) AS p, CAST(sum(clicks_qty) AS BIGINT) AS c
+          FROM metrics_daily GROUP BY 1, 2, 3),
+rows AS (
+  SELECT c.*, COALESCE(d.p, 0) AS impressions, COALESCE(d.c, 0) AS clicks
+  FROM clustered_ranked c JOIN zones z ON c.site_id = z.site_id AND c.instant = z.instant
+  LEFT JOIN daily d ON d.sit_site_id = c.site_id AND d.line_item_id = c.line_item_id AND d.event_local_dt = z.today
+),
+ranked AS (
+  SELECT *, sum(impressions) OVER (PARTITION BY instant, site_id, priority_cluster) AS total,
+         row_number() OVER (PARTITION BY instant, site_id, priority_cluster ORDER BY impressions DESC, line_item_id) AS rn
+  FROM rows
+)
+SELECT instant, site_id, priority_cluster, line_item_id, campaign_id, impressions, clicks,
+       (CASE WHEN impressions IS NULL OR impressions = 0 THEN NULL ELSE sign(clicks) * sign(impressions) * ((2 * abs(CAST(clicks AS HUGEINT)) * 1000000 + abs(impressions)) // (2 * abs(impressions))) / 1e6 END) AS ctr, owner, CAST(end_date AT TIME ZONE 'UTC' AS VARCHAR) AS end_date, is_ros,
+       (CASE WHEN total IS NULL OR total = 0 THEN NULL ELSE sign(impressions) * sign(total) * ((2 * abs(CAST(impressions AS HUGEINT)) * 1000000 + abs(total)) // (2 * abs(total))) / 1e6 END) AS share_of_impressions
+FROM ranked WHERE rn <= 200

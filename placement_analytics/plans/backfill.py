@@ -3,13 +3,15 @@
 Instants are processed in batches; each batch is one plan over all its
 instants (see operators.timeline) and is written with dynamic partition
 overwrite under ``instant_key=<yyyyMMddTHHmmssZ>``. After a batch commits,
-each of its instants is marked done, so a restart skips finished instants
+one marker lists its instants as done, so a restart skips finished instants
 and redoes only the batch that was interrupted.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,9 @@ from placement_analytics.operators.timeline import (
 from placement_analytics.sources import storage
 from placement_analytics.sources.tables import ReportTables
 
-DEFAULT_BATCH = 48
+# A week of hourly instants per plan: large enough that per-batch overhead is
+# small, small enough that an interrupted batch costs little to redo.
+DEFAULT_BATCH = 168
 
 
 def instant_key(t: _dt.datetime) -> str:
@@ -43,6 +47,15 @@ def instant_key_column(t: F.Column) -> F.Column:
     )
 
 
+def finished_instants(spark: SparkSession, done_dir: str) -> set[str]:
+    """Keys of every instant listed by a committed batch marker."""
+    done: set[str] = set()
+    for name in storage.list_names(spark, done_dir):
+        if name.endswith(".json"):
+            done.update(json.loads(storage.read_text(spark, f"{done_dir}/{name}")))
+    return done
+
+
 def backfill_report_snapshots(
     spark: SparkSession,
     tables: ReportTables,
@@ -54,7 +67,7 @@ def backfill_report_snapshots(
     instants = check_instants(instants)
     base = output_dir.rstrip("/")
     done_dir = f"{base}/_done"
-    finished = set(storage.list_names(spark, done_dir))
+    finished = finished_instants(spark, done_dir)
     pending = [t for t in instants if instant_key(t) not in finished]
     for i in range(0, len(pending), batch_size):
         batch = pending[i : i + batch_size]
@@ -66,8 +79,9 @@ def backfill_report_snapshots(
             .partitionBy("instant_key")
             .parquet(f"{base}/data")
         )
-        for t in batch:
-            storage.write_text(spark, f"{done_dir}/{instant_key(t)}", "done")
+        keys = [instant_key(t) for t in batch]
+        name = hashlib.sha1(",".join(keys).encode("utf-8")).hexdigest()[:16]
+        storage.write_text(spark, f"{done_dir}/{name}.json", json.dumps(keys))
     keys = [instant_key(t) for t in instants]
     if not storage.exists(spark, f"{base}/data"):
         return reports_at_instants(tables, instants).limit(0).select(*SNAPSHOT_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,18 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for one job's tables under the shared folder."""
-    return os.path.join(shared_dir(spark), "placement_analytics", *parts)
+def input_key(base_dir: str) -> str:
+    """A short stable key of an input location, so outputs of different inputs never mix."""
+    return hashlib.sha1(os.path.normpath(base_dir).encode("utf-8")).hexdigest()[:12]
+
+
+def job_dir(spark: SparkSession, name: str, base_dir: str | None = None) -> str:
+    """A folder for one job's tables under the shared folder, keyed by its input location.
+
+    Restartable jobs keep markers there; keying by input keeps a rerun over
+    other tables from mistaking earlier output for its own.
+    """
+    parts = [shared_dir(spark), "placement_analytics", name]
+    if base_dir is not None:
+        parts.append(input_key(base_dir))
+    return os.path.join(*parts)
