@@ -119,13 +119,25 @@ def keyword_flag(name: Column, keyword: str = config.CAMPAIGN_KEYWORD) -> Column
     return F.when(F.upper(F.coalesce(name, F.lit(""))).contains(keyword), F.lit(1)).otherwise(F.lit(0))
 
 
+def spread_documents(feed_snapshot: DataFrame) -> DataFrame:
+    """Spread documents over the cores when the scan yields fewer tasks than cores.
+
+    Each document is parsed in one task; a few large files (or one row group)
+    would otherwise leave most of the cluster idle while one task parses all.
+    """
+    cores = feed_snapshot.sparkSession.sparkContext.defaultParallelism
+    if feed_snapshot.rdd.getNumPartitions() < cores:
+        return feed_snapshot.repartition(cores, "snapshot_id")
+    return feed_snapshot
+
+
 def feed_load(feed_snapshot: DataFrame) -> DataFrame:
     """Typed dashboard records of every readable fetched document, with their position.
 
     Counters default to 0, CTR stays nullable, ids must be integral numbers,
     ros is true only for JSON true, and praia flags the campaign keyword.
     """
-    exploded = feed_snapshot.select(
+    exploded = spread_documents(feed_snapshot).select(
         "snapshot_id", "fetched_at", F.posexplode(_records(F.col("body"))).alias("record_index", "r")
     ).filter(F.schema_of_variant(F.col("r")).startswith("OBJECT"))
     r = F.col("r")
