@@ -169,6 +169,6 @@ def audit_product_types(line_item: DataFrame) -> DataFrame:
 
 def placement_regex_gaps(line_item: DataFrame) -> DataFrame:
     """Rows that loosely mention the main slider but carry no level the report recognises."""
-    return line_item.filter(loose_slider_match() & ~strict_slider_match(json_text("pages"))).select(
+    return line_item.filter(loose_slider_match() & ~strict_slider_match()).select(
         "line_item_id", "campaign_id", "pages"
     )

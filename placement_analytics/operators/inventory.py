@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from placement_analytics import config
 from placement_analytics.functions.dates import instant
-from placement_analytics.functions.json import json_is_blank, json_text
+from placement_analytics.functions.json import json_is_blank, json_text, json_value
 
 
 def targeting_type() -> Column:
@@ -51,13 +51,41 @@ def classify_targeting(line_item: DataFrame) -> DataFrame:
     )
 
 
+def _plain_json(text: Column) -> Column:
+    """True when the text has no escape sequence.
+
+    For valid JSON without escapes, J(x) has the same string contents in the
+    same order and differs only in white space outside strings, where neither
+    pattern can match; so the raw text can be matched instead of J(x), and
+    only the strict parse (for validity) remains per row.
+    """
+    return ~text.contains("\\")
+
+
+def _valid_json(text: Column) -> Column:
+    return json_value(text).isNotNull()
+
+
 def loose_slider_match() -> Column:
     """The audits' wide test: J(pages) LIKE '%MAIN_SLIDER%', '_' matching any one character."""
-    return json_text("pages").like(config.LOOSE_SLIDER_PATTERN)
+    pages = F.col("pages")
+    matched = F.when(_plain_json(pages), pages.like(config.LOOSE_SLIDER_PATTERN)).otherwise(
+        json_text(pages).like(config.LOOSE_SLIDER_PATTERN)
+    )
+    return F.coalesce(matched, F.lit(False)) & _valid_json(pages)
 
 
-def strict_slider_match(pages_text: Column) -> Column:
-    return pages_text.rlike(config.SLIDER_PATTERN)
+def slider_level() -> Column:
+    """The captured level of the first slider match in J(pages); '' when there is none."""
+    pages = F.col("pages")
+    return F.when(_plain_json(pages), F.regexp_extract(pages, config.SLIDER_PATTERN, 1)).otherwise(
+        F.regexp_extract(json_text(pages), config.SLIDER_PATTERN, 1)
+    )
+
+
+def strict_slider_match() -> Column:
+    """J(pages) contains a recognised slider level."""
+    return F.coalesce(slider_level() != "", F.lit(False)) & _valid_json(F.col("pages"))
 
 
 def unflagged_campaign() -> Column:
@@ -109,26 +137,14 @@ def slider_line_items(
     tested, for callers that test it against their own instants.
     """
     extras = [e for e in extras if e in _ITEM_EXTRAS]
-    pages_text = json_text("pages")
     rows = line_item if as_of is None else line_item.filter(in_flight(as_of))
-    return (
-        rows.select(
-            "line_item_id",
-            "campaign_id",
-            "end_date",
-            pages_text.alias("_pages"),
-            is_ros().alias("is_ros"),
-            *[_ITEM_EXTRAS[e]().alias(e) for e in extras],
-        )
-        .filter(strict_slider_match(F.col("_pages")))
-        .select(
-            "line_item_id",
-            "campaign_id",
-            F.regexp_extract("_pages", config.SLIDER_PATTERN, 1).alias("slider_level"),
-            "end_date",
-            "is_ros",
-            *extras,
-        )
+    return rows.filter(strict_slider_match()).select(
+        "line_item_id",
+        "campaign_id",
+        slider_level().alias("slider_level"),
+        "end_date",
+        is_ros().alias("is_ros"),
+        *[_ITEM_EXTRAS[e]().alias(e) for e in extras],
     )
 
 

@@ -91,3 +91,26 @@ def test_feed_field_parsing(spark):
     assert [(r.n, r.d, r.i) for r in got] == [(c[1], c[2], c[3]) for c in values]
     missing = spark.createDataFrame([("{}",)], "x string").select(counter_or_zero(member(json_value("x"), "v"))).first()[0]
     assert missing == 0
+
+
+def test_slider_level_on_raw_text_agrees_with_the_reserialised_text(spark):
+    from placement_analytics.operators.inventory import loose_slider_match, slider_level, strict_slider_match
+
+    rows = [
+        # pages text (made up), expected level or None, loose match
+        ('[{"page":"ML_MAIN_SLIDER_HIGH"}]', "HIGH", True),
+        ('[ {"page" : "ML_MAIN_SLIDER_MEDIUM"} ]', "MEDIUM", True),
+        ('[{"page":"ML\\u005fMAIN_SLIDER_PRIMARY"}]', "PRIMARY", True),
+        ('[{"page":"ML_MAIN_SLIDER_HIGH"}', None, False),
+        ('{"z":"ML_MAIN_SLIDER_MEDIUM","a":"ML_MAIN_SLIDER_PRIMARY"}', "MEDIUM", True),
+        ('[{"page":"ML_MAIN-SLIDER_HIGH"}]', None, True),
+        ('[{"page":"ml_main_slider_high"}]', None, False),
+        ('"ML_MAIN_SLIDER_PRIMARY_V2"', "PRIMARY", True),
+        ("ML_MAIN_SLIDER_HIGH", None, False),
+        (None, None, False),
+    ]
+    df = spark.createDataFrame([(r[0],) for r in rows], "pages string")
+    got = df.select(
+        F.when(strict_slider_match(), slider_level()).alias("level"), loose_slider_match().alias("loose")
+    ).collect()
+    assert [(g.level, g.loose) for g in got] == [(r[1], r[2]) for r in rows]
