@@ -162,6 +162,11 @@ def export_cap_overflow(
     return rollups.export_cap_overflow(read_report_tables(spark, base_dir), _now(as_of), cap)
 
 
+def expiring_live_items(spark: SparkSession, base_dir: str, as_of: Instant = None, within_hours: int = 72) -> DataFrame:
+    config.check_positive("within_hours", within_hours)
+    return rollups.expiring_live_items(read_report_tables(spark, base_dir), _now(as_of), within_hours)
+
+
 # Many instants.
 
 
@@ -218,6 +223,10 @@ def placement_regex_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.placement_regex_gaps(read_table(spark, base_dir, "line_item"))
 
 
+def slider_level_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.slider_level_conflicts(read_table(spark, base_dir, "line_item"))
+
+
 def audit_suite(spark: SparkSession, base_dir: str, as_of: Instant = None, output_dir: str | None = None) -> DataFrame:
     as_of = _now(as_of)
     tables = read_report_tables(spark, base_dir)

@@ -24,6 +24,7 @@ from placement_analytics.functions.json import (
 from placement_analytics.operators.inventory import (
     active_line_items,
     loose_slider_match,
+    slider_level,
     strict_slider_match,
     targeting_type,
 )
@@ -172,3 +173,36 @@ def placement_regex_gaps(line_item: DataFrame) -> DataFrame:
     return line_item.filter(loose_slider_match() & ~strict_slider_match()).select(
         "line_item_id", "campaign_id", "pages"
     )
+
+
+# Slider levels from highest to lowest priority.
+LEVEL_ORDER = ("PRIMARY", "HIGH", "MEDIUM")
+
+
+def slider_level_conflicts(line_item: DataFrame) -> DataFrame:
+    """Line-item rows whose pages name more than one recognised slider level.
+
+    The report takes the first level in the serialized pages, not the highest,
+    so these are the rows whose cluster depends on the order of their pages.
+    Columns: line_item_id, campaign_id, first_level, highest_level, levels
+    (the distinct levels named, highest first) and order_decides (true when
+    the first level is not the highest).
+    """
+    pages = F.col("pages")
+    text = F.when(~pages.contains("\\"), pages).otherwise(json_text(pages))
+    named = F.array_distinct(F.regexp_extract_all(text, F.lit(config.SLIDER_PATTERN), 1))
+    order = F.array(*[F.lit(level) for level in LEVEL_ORDER])
+    ranked = F.filter(order, lambda level: F.array_contains(F.col("_named"), level))
+    return (
+        line_item.filter(strict_slider_match())
+        .select("line_item_id", "campaign_id", named.alias("_named"), slider_level().alias("first_level"))
+        .filter(F.size("_named") > 1)
+        .select(
+            "line_item_id",
+            "campaign_id",
+            "first_level",
+            ranked[0].alias("highest_level"),
+            ranked.alias("levels"),
+            (F.col("first_level") != ranked[0]).alias("order_decides"),
+        )
+    )

@@ -288,3 +288,27 @@ def export_cap_overflow(
         (F.col("live_rows") - F.least(F.col("live_rows"), F.lit(cap).cast("bigint"))).alias("dropped_rows"),
         (F.col("_total") - F.col("_kept")).alias("dropped_impressions"),
     )
+
+
+def expiring_live_items(
+    tables: ReportTables, as_of: _dt.datetime | str | None = None, within_hours: int = 72
+) -> DataFrame:
+    """Live rows whose flight ends within ``within_hours`` of ``as_of``, with today's delivery.
+
+    These are the slider slots about to free up: one row per live row, with
+    hours_left = (end_date - as_of) in hours and today's impressions and clicks.
+    """
+    config.check_positive("within_hours", within_hours)
+    as_of = config.to_instant(as_of)
+    rows = live_rows_with_totals(tables, config.SITE_CODES, {"td": (0, 0)}, as_of)
+    seconds_left = F.unix_micros(F.col("end_date")) - F.unix_micros(instant(as_of))
+    return rows.filter(seconds_left <= F.lit(within_hours * 3_600_000_000)).select(
+        "site_id",
+        "priority_cluster",
+        "line_item_id",
+        "campaign_id",
+        "end_date",
+        (seconds_left / 3_600_000_000.0).alias("hours_left"),
+        F.col("impressions_td").alias("impressions"),
+        F.col("clicks_td").alias("clicks"),
+    )

@@ -29,6 +29,7 @@ JOBS = {
     "cluster_concentration": partial(jobs.cluster_concentration, as_of=AS_OF),
     "week_over_week": partial(jobs.week_over_week, as_of=AS_OF),
     "export_cap_overflow": partial(jobs.export_cap_overflow, as_of=AS_OF),
+    "expiring_live_items": partial(jobs.expiring_live_items, as_of=AS_OF),
     "live_items_by_day": partial(
         jobs.live_items_by_day, instants=daily_instants(dt.date(2025, 3, 10), dt.date(2025, 5, 8), dt.time(15, 0))
     ),
@@ -40,6 +41,7 @@ JOBS = {
     "audit_deal_types": partial(jobs.audit_deal_types, as_of=AS_OF),
     "audit_product_types": jobs.audit_product_types,
     "placement_regex_gaps": jobs.placement_regex_gaps,
+    "slider_level_conflicts": jobs.slider_level_conflicts,
     "json_validity_audit": jobs.json_validity_audit,
     "duplicate_key_audit": jobs.duplicate_key_audit,
     "orphan_line_items": jobs.orphan_line_items,
