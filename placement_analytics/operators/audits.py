@@ -52,6 +52,20 @@ def audit_page_values(line_item: DataFrame) -> DataFrame:
     )
 
 
+def active_levels_by_site(
+    line_item: DataFrame,
+    campaign: DataFrame,
+    sites: tuple[str, ...] = config.SITE_CODES,
+    as_of: _dt.datetime | str | None = None,
+) -> DataFrame:
+    """audit_active_levels for several sites in one pass, keyed by site_id."""
+    live = active_line_items(line_item, campaign, sites, as_of)
+    return live.groupBy("site_id", "slider_level", "campaign_type").agg(
+        F.countDistinct("line_item_id").alias("li_count"),
+        F.countDistinct("campaign_id").alias("campaign_count"),
+    )
+
+
 def audit_active_levels(
     line_item: DataFrame,
     campaign: DataFrame,
@@ -60,13 +74,9 @@ def audit_active_levels(
 ) -> DataFrame:
     """Distinct live line items and campaigns per slider level and campaign type for one site."""
     config.check_choice("site_id", site_id, config.SITE_CODES)
-    live = active_line_items(line_item, campaign, [site_id], as_of)
     return (
-        live.groupBy("slider_level", "campaign_type")
-        .agg(
-            F.countDistinct("line_item_id").alias("li_count"),
-            F.countDistinct("campaign_id").alias("campaign_count"),
-        )
+        active_levels_by_site(line_item, campaign, (site_id,), as_of)
+        .drop("site_id")
         .orderBy(F.col("li_count").desc(), "slider_level", "campaign_type")
     )
 
@@ -116,39 +126,54 @@ def audit_campaign_priorities(campaign: DataFrame) -> DataFrame:
     )
 
 
-def audit_deal_types(
+DEAL_DIMENSIONS = ("deal_type", "line_item_type", "ad_priority")
+
+
+def deal_types_by_site(
     metrics: DataFrame,
     line_item: DataFrame,
-    site_id: str = "MLA",
+    sites: tuple[str, ...] = config.SITE_CODES,
     as_of: _dt.datetime | str | None = None,
 ) -> DataFrame:
-    """Fact rows and prints per deal type, line-item type and ad priority over eight UTC days.
+    """audit_deal_types for several sites in one fact scan, keyed by site_id.
 
     The days are the UTC date of ``as_of`` and the seven before it, with no
-    site zone. Facts are first summed per line item and dimensions, so a hot
-    line item is collapsed inside each task before it meets the line-item keys,
-    which are deduplicated so that repeated line-item rows multiply nothing.
+    site zone. Facts are first summed per site, line item and dimensions, so
+    a hot line item is collapsed inside each task before it meets the
+    line-item keys, which are deduplicated so repeated rows multiply nothing.
     """
-    config.check_choice("site_id", site_id, config.SITE_CODES)
     today = utc_day(config.to_instant(as_of))
     first = today - _dt.timedelta(days=7)
-    dims = ["deal_type", "line_item_type", "ad_priority"]
+    dims = list(DEAL_DIMENSIONS)
     facts = (
         metrics.filter(
-            (F.col("sit_site_id") == site_id)
-            & F.col("event_local_dt").between(F.lit(first), F.lit(today))
+            F.col("sit_site_id").isin(*sites) & F.col("event_local_dt").between(F.lit(first), F.lit(today))
         )
-        .groupBy("line_item_id", *dims)
+        .groupBy(F.col("sit_site_id").alias("site_id"), "line_item_id", *dims)
         .agg(F.count(F.lit(1)).alias("_rows"), F.sum("prints_qty").alias("_prints"))
     )
     ids = loose_line_items(line_item).select("line_item_id").distinct()
     return (
         facts.join(ids, "line_item_id", "inner")
-        .groupBy(*dims)
+        .groupBy("site_id", *dims)
         .agg(F.sum("_rows").alias("row_count"), F.sum("_prints").alias("prints"))
+    )
+
+
+def audit_deal_types(
+    metrics: DataFrame,
+    line_item: DataFrame,
+    site_id: str = "MLA",
+    as_of: _dt.datetime | str | None = None,
+) -> DataFrame:
+    """Fact rows and prints per deal type, line-item type and ad priority over eight UTC days."""
+    config.check_choice("site_id", site_id, config.SITE_CODES)
+    return (
+        deal_types_by_site(metrics, line_item, (site_id,), as_of)
+        .drop("site_id")
         .orderBy(
             F.col("prints").desc_nulls_last(),
-            *[F.col(d).asc_nulls_first() for d in dims],
+            *[F.col(d).asc_nulls_first() for d in DEAL_DIMENSIONS],
         )
     )
 

@@ -1,9 +1,12 @@
 """Run every data audit at one instant and keep each result as its own table.
 
-Each audit run (an audit, for the site-bound ones a site) is written to
-``<output_dir>/<audit>/site=<site>`` and then marked done for that instant.
-A rerun with the same instant skips runs already marked and completes the
-rest; a run for a new instant replaces the earlier tables of that audit.
+The five whole-table audits are written to ``<output_dir>/<audit>/site=_all``.
+The two site-bound audits are computed for all seven sites in one pass each
+(one fact scan, not seven) and written partitioned by site, so each site's
+result sits in ``<output_dir>/<audit>/site=<site>``. Each audit is marked done
+for the instant after its write commits; a rerun with the same instant skips
+finished audits and completes the rest, and a run for a new instant replaces
+the earlier tables of every audit.
 """
 
 from __future__ import annotations
@@ -23,44 +26,64 @@ from placement_analytics.sources.tables import ReportTables
 SITE_FREE = "_all"
 
 
-def audit_runs(tables: ReportTables, as_of: _dt.datetime) -> list[tuple[str, str | None, DataFrame]]:
-    """The 19 audit runs: five whole-table audits and two audits per site."""
-    runs: list[tuple[str, str | None, DataFrame]] = [
-        ("audit_page_values", None, audits.audit_page_values(tables.line_item)),
-        ("audit_targeting_types", None, audits.audit_targeting_types(tables.line_item)),
-        ("audit_goal_strategies", None, audits.audit_goal_strategies(tables.line_item, tables.campaign)),
-        ("audit_campaign_priorities", None, audits.audit_campaign_priorities(tables.campaign)),
-        ("audit_product_types", None, audits.audit_product_types(tables.line_item)),
+def audit_tables(tables: ReportTables, as_of: _dt.datetime) -> list[tuple[str, bool, DataFrame]]:
+    """Each audit with whether it is site-bound; site-bound results carry a ``site`` column."""
+    return [
+        ("audit_page_values", False, audits.audit_page_values(tables.line_item)),
+        ("audit_targeting_types", False, audits.audit_targeting_types(tables.line_item)),
+        ("audit_goal_strategies", False, audits.audit_goal_strategies(tables.line_item, tables.campaign)),
+        ("audit_campaign_priorities", False, audits.audit_campaign_priorities(tables.campaign)),
+        ("audit_product_types", False, audits.audit_product_types(tables.line_item)),
+        (
+            "audit_active_levels",
+            True,
+            audits.active_levels_by_site(tables.line_item, tables.campaign, config.SITE_CODES, as_of),
+        ),
+        (
+            "audit_deal_types",
+            True,
+            audits.deal_types_by_site(tables.metrics_daily, tables.line_item, config.SITE_CODES, as_of),
+        ),
     ]
-    for site in config.SITE_CODES:
-        runs.append(
-            ("audit_active_levels", site, audits.audit_active_levels(tables.line_item, tables.campaign, site, as_of))
-        )
-    for site in config.SITE_CODES:
-        runs.append(
-            ("audit_deal_types", site, audits.audit_deal_types(tables.metrics_daily, tables.line_item, site, as_of))
+
+
+def _write(result: DataFrame, folder: str, site_bound: bool) -> None:
+    if site_bound:
+        # Every site folder is rewritten, so a site whose result is now empty loses its old rows.
+        (
+            result.withColumnRenamed("site_id", "site")
+            .repartition("site")
+            .write.mode("overwrite")
+            .partitionBy("site")
+            .parquet(folder)
         )
-    return runs
+    else:
+        result.withColumn("site", F.lit(SITE_FREE)).write.mode("overwrite").partitionBy("site").parquet(folder)
 
 
 def run_audit_suite(
     spark: SparkSession, tables: ReportTables, output_dir: str, as_of: _dt.datetime | str | None = None
 ) -> DataFrame:
-    """Write all audit results and return one row per run with its row count."""
+    """Write all audit results and return one row per audit run (19) with its row count."""
     as_of = config.to_instant(as_of)
     stamp = utc_iso(as_of)
     base = output_dir.rstrip("/")
     summaries = []
-    for audit, site, result in audit_runs(tables, as_of):
-        folder = f"{base}/{audit}/site={site or SITE_FREE}"
-        marker = f"{base}/_done/{audit}.{site or SITE_FREE}.json"
+    for audit, site_bound, result in audit_tables(tables, as_of):
+        folder = f"{base}/{audit}"
+        marker = f"{base}/_done/{audit}.json"
         done = storage.exists(spark, marker) and json.loads(storage.read_text(spark, marker)).get("as_of") == stamp
         if not done:
-            result.write.mode("overwrite").parquet(folder)
+            _write(result, folder, site_bound)
             storage.write_text(spark, marker, json.dumps({"as_of": stamp}))
+        sites = config.SITE_CODES if site_bound else (SITE_FREE,)
+        runs = spark.createDataFrame([(s,) for s in sites], "site string")
+        counts = spark.read.parquet(folder).groupBy("site").agg(F.count(F.lit(1)).alias("result_rows"))
         summaries.append(
-            spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("result_rows")).select(
-                F.lit(audit).alias("audit"), F.lit(site).cast("string").alias("site_id"), "result_rows"
+            runs.join(counts, "site", "left").select(
+                F.lit(audit).alias("audit"),
+                F.when(F.col("site") != SITE_FREE, F.col("site")).alias("site_id"),
+                F.coalesce(F.col("result_rows"), F.lit(0)).cast("bigint").alias("result_rows"),
             )
         )
     out = summaries[0]

@@ -57,7 +57,7 @@ def test_dashboard_document_reads_back_with_the_feed_loader(spark, scratch):
 def test_audit_suite_runs_nineteen_audits_and_resumes(spark, scratch):
     first = jobs.audit_suite(spark, folder(), as_of=AS_OF, output_dir=scratch)
     assert first.count() == 19
-    marker = os.path.join(scratch, "_done", "audit_page_values._all.json")
+    marker = os.path.join(scratch, "_done", "audit_page_values.json")
     stamp = os.path.getmtime(marker)
     again = jobs.audit_suite(spark, folder(), as_of=AS_OF, output_dir=scratch)
     assert os.path.getmtime(marker) == stamp
@@ -112,3 +112,15 @@ def test_replace_file_is_one_step(spark, scratch):
     storage.write_text(spark, b, "old")
     storage.replace_file(spark, a, b)
     assert open(b).read() == "new" and not os.path.exists(a)
+
+
+def test_audit_suite_counts_match_the_single_audits(spark, scratch):
+    from placement_analytics.operators import audits
+
+    tables = read_report_tables(spark, folder("sf0.01"))
+    suite = {(r.audit, r.site_id): r.result_rows for r in jobs.audit_suite(spark, folder("sf0.01"), as_of=AS_OF, output_dir=scratch).collect()}
+    assert len(suite) == 19
+    for site in ("MLA", "MPE"):
+        assert suite[("audit_deal_types", site)] == audits.audit_deal_types(tables.metrics_daily, tables.line_item, site, AS_OF).count()
+        assert suite[("audit_active_levels", site)] == audits.audit_active_levels(tables.line_item, tables.campaign, site, AS_OF).count()
+    assert suite[("audit_page_values", None)] == audits.audit_page_values(tables.line_item).count()
