@@ -110,17 +110,8 @@ SNAPSHOT_COLUMNS = (
 )
 
 
-def reports_at_instants(
-    tables: ReportTables,
-    instants: Sequence[_dt.datetime | str],
-    max_rows_per_cluster: int = config.EXPORT_ROWS_PER_CLUSTER,
-) -> DataFrame:
-    """The all-sites export (all audiences, today, capped) at every requested instant.
-
-    Rows equal all_sites_report at each instant, tagged with it; facts are read
-    as they stand now, so rows loaded after an instant still count.
-    """
-    config.check_positive("max_rows_per_cluster", max_rows_per_cluster)
+def snapshot_rows(tables: ReportTables, instants: Sequence[_dt.datetime | str]) -> DataFrame:
+    """Live rows at every instant with today's zero-filled impressions and clicks."""
     instants = check_instants(instants)
     sites = config.SITE_CODES
     live = clusters_at_instants(tables.line_item, tables.campaign, instants, sites)
@@ -137,12 +128,28 @@ def reports_at_instants(
         .groupBy(F.col("sit_site_id").alias("site_id"), "line_item_id", F.col("event_local_dt").alias("today"))
         .agg(F.sum("prints_qty").alias("_impr"), F.sum("clicks_qty").alias("_clk"))
     )
-    rows = (
+    return (
         live.join(F.broadcast(today), ["site_id", "instant"], "inner")
         .join(daily, ["site_id", "line_item_id", "today"], "left")
-        .withColumn("impressions", zero_if_null(F.col("_impr")))
-        .withColumn("clicks", zero_if_null(F.col("_clk")))
+        .select(
+            "instant",
+            "site_id",
+            "priority_cluster",
+            "cluster_rank",
+            "line_item_id",
+            "campaign_id",
+            zero_if_null(F.col("_impr")).alias("impressions"),
+            zero_if_null(F.col("_clk")).alias("clicks"),
+            "owner",
+            "end_date",
+            "is_ros",
+        )
     )
+
+
+def ranked_snapshots(rows: DataFrame, max_rows_per_cluster: int = config.EXPORT_ROWS_PER_CLUSTER) -> DataFrame:
+    """Cut snapshot rows to the top N per instant, site and cluster, with rounded shares."""
+    config.check_positive("max_rows_per_cluster", max_rows_per_cluster)
     keys = ["instant", "site_id", "priority_cluster"]
     sums = rows.groupBy(*keys).agg(F.sum("impressions").alias("_cluster_impressions"))
     w = Window.partitionBy(*keys).orderBy(F.col("impressions").desc(), F.col("line_item_id").asc())
@@ -166,6 +173,19 @@ def reports_at_instants(
     )
 
 
+def reports_at_instants(
+    tables: ReportTables,
+    instants: Sequence[_dt.datetime | str],
+    max_rows_per_cluster: int = config.EXPORT_ROWS_PER_CLUSTER,
+) -> DataFrame:
+    """The all-sites export (all audiences, today, capped) at every requested instant.
+
+    Rows equal all_sites_report at each instant, tagged with it; facts are read
+    as they stand now, so rows loaded after an instant still count.
+    """
+    return ranked_snapshots(snapshot_rows(tables, instants), max_rows_per_cluster)
+
+
 def snapshot_order() -> list:
     return [
         F.col("instant").asc(),

@@ -15,14 +15,17 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from placement_analytics.functions.dates import utc_text
 from placement_analytics.operators.timeline import (
     SNAPSHOT_COLUMNS,
     check_instants,
+    ranked_snapshots,
     reports_at_instants,
     snapshot_order,
+    snapshot_rows,
 )
 from placement_analytics.sources import storage
 from placement_analytics.sources.tables import ReportTables
@@ -71,14 +74,20 @@ def backfill_report_snapshots(
     pending = [t for t in instants if instant_key(t) not in finished]
     for i in range(0, len(pending), batch_size):
         batch = pending[i : i + batch_size]
-        rows = reports_at_instants(tables, batch).withColumn("instant_key", instant_key_column(F.col("instant")))
+        # Cluster sums and ranks both read the batch's live rows; keeping them for
+        # the batch avoids parsing and joining the line items twice.
+        live = snapshot_rows(tables, batch).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = ranked_snapshots(live).withColumn("instant_key", instant_key_column(F.col("instant")))
+        # One file per instant: an instant's export is bounded by the cap however
+        # large the tables are, and an explicit count keeps the writes parallel.
         (
-            rows.repartition("instant_key")
+            rows.repartition(len(batch), "instant_key")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("instant_key")
             .parquet(f"{base}/data")
         )
+        live.unpersist()
         keys = [instant_key(t) for t in batch]
         name = hashlib.sha1(",".join(keys).encode("utf-8")).hexdigest()[:16]
         storage.write_text(spark, f"{done_dir}/{name}.json", json.dumps(keys))
