@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placement_analytics import config
-from placement_analytics.functions.dates import local_date, utc_text
+from placement_analytics.functions.dates import local_date, utc_date, utc_text
 from placement_analytics.functions.json import (
     array_elements,
     counter_or_zero,
@@ -183,17 +183,41 @@ def feed_snapshot_quarantine(feed_snapshot: DataFrame) -> DataFrame:
     ).filter(F.col("reason").isNotNull())
 
 
+def snapshot_links(snapshots: DataFrame) -> DataFrame:
+    """Each snapshot with its predecessor in (fetched_at, snapshot_id) order.
+
+    Snapshots are ordered within their UTC fetch day, each day in its own
+    window partition; the first snapshot of a day takes the last snapshot of
+    the previous day that has any. Only the per-day summary (one row per
+    day) is ordered as a whole, never the snapshots themselves.
+    """
+    day = utc_date(F.col("fetched_at"))
+    order_key = F.struct(F.col("fetched_at"), F.col("snapshot_id"))
+    dated = snapshots.withColumn("_day", day)
+    within = Window.partitionBy("_day").orderBy(F.col("fetched_at").asc(), F.col("snapshot_id").asc())
+    ordered = dated.select(
+        "snapshot_id", "_day", F.lag("snapshot_id").over(within).alias("_previous_same_day")
+    )
+    last_of_day = dated.groupBy("_day").agg(F.max_by("snapshot_id", order_key).alias("_last"))
+    days = Window.orderBy(F.col("_day").asc())
+    previous_day = last_of_day.select("_day", F.lag("_last").over(days).alias("_previous_day_last"))
+    return (
+        ordered.join(previous_day, "_day", "inner")
+        .select(
+            "snapshot_id",
+            F.coalesce(F.col("_previous_same_day"), F.col("_previous_day_last")).alias("previous_snapshot_id"),
+        )
+        .filter(F.col("previous_snapshot_id").isNotNull())
+    )
+
+
 def feed_snapshot_diff(records: DataFrame) -> DataFrame:
     """Line items added to or removed from the feed between consecutive snapshots, per site.
 
-    The predecessor of a snapshot is found over the distinct snapshots only
-    (one row each); pairs are compared with anti joins keyed by snapshot.
+    Pairs are compared with anti joins keyed by snapshot; see snapshot_links
+    for how each snapshot finds its predecessor.
     """
-    snapshots = records.select("snapshot_id", "fetched_at").distinct()
-    order = Window.orderBy(F.col("fetched_at").asc(), F.col("snapshot_id").asc())
-    links = snapshots.select(
-        "snapshot_id", F.lag("snapshot_id").over(order).alias("previous_snapshot_id")
-    ).filter(F.col("previous_snapshot_id").isNotNull())
+    links = snapshot_links(records.select("snapshot_id", "fetched_at").distinct())
     pairs = records.filter(F.col("site").isNotNull() & F.col("li").isNotNull()).select(
         "snapshot_id", "site", "li"
     ).distinct()

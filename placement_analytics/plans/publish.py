@@ -108,3 +108,8 @@ def read_feed_document(spark: SparkSession, path: str, snapshot_id: int = 0) ->
         F.current_timestamp().alias("fetched_at"),
         F.col("value").alias("body"),
     )
+
+
+def read_feed_lines(spark: SparkSession, path: str, dashboard: bool = True) -> DataFrame:
+    """Feed records written as JSON Lines (the export's format), read with the declared record schema."""
+    return spark.read.schema(DASHBOARD_RECORD if dashboard else EXPORT_RECORD).json(path)
