@@ -8,11 +8,16 @@ import os
 from pyspark.sql import SparkSession
 
 # Settings worth having on any cluster that runs these jobs: adaptive
-# execution re-plans joins and coalesces or splits skewed shuffle partitions.
+# execution re-plans joins, coalesces small shuffle partitions towards the
+# advisory size and splits skewed ones; the scan split size keeps fact-table
+# tasks near the same size. No job depends on the session time zone; UTC only
+# makes displayed timestamps read as UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -1,7 +1,7 @@
 """Declared schemas of the input tables and of the feed records.
 
 Inputs are always read against these schemas, never inferred, so a file whose
-columns drift from the contract fails loudly instead of reporting silently
+columns drift from the declared ones fails loudly instead of reporting silently
 wrong numbers.
 """
 

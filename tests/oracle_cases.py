@@ -1,4 +1,4 @@
-"""Which job each reference SQL file states, and how to call it on a table folder."""
+"""Which job each stored DuckDB statement states, and how to call it on a table folder."""
 
 import datetime as dt
 from functools import partial

@@ -79,3 +79,25 @@ def test_report_matrix_modes_agree_with_all(tables):
         cols = ["site_id", "priority_cluster", "line_item_id", "impressions", "clicks"]
         split = rows_of(part.filter("ros_filter_applied != 'all'"), cols)
         assert_same_rows(split, rows_of(part.filter("ros_filter_applied = 'all'"), cols))
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Santiago"])
+def test_results_do_not_depend_on_the_session_zone(spark, tables, zone):
+    from placement_analytics.operators import quality
+
+    def run():
+        return (
+            rows_of(report.all_sites_report(tables, AS_OF)),
+            rows_of(quality.late_arrivals(tables.metrics_daily)),
+            rows_of(quality.delivery_out_of_flight(tables.metrics_daily, tables.line_item, tables.site_timezone)),
+        )
+
+    expected = run()
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got[0] == expected[0]
+    assert_same_rows(got[1], expected[1])
+    assert_same_rows(got[2], expected[2])
