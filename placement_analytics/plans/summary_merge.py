@@ -3,9 +3,15 @@
 Each increment takes the facts loaded after the last committed high mark, up
 to its own mark, sums them per key and merges them into the summary: keys
 already present are updated (late rows add to their day), new keys are added.
-A merge writes a complete new version of the summary and then a commit record
-with its high mark; readers and later increments use only committed versions,
-so a stopped run is simply redone and no increment is skipped or applied twice.
+
+The summary is stored copy-on-write by day. An increment rewrites only the
+days it touches: it reads the current rows of those days, adds the increment,
+and writes the result as a new version under ``v=<n>/event_local_dt=<day>``.
+Then a commit record ``_commits/<n>.json`` stores the increment's high mark
+and, for every day, the version that holds it. Readers and later increments
+use only committed records, so a stopped run is simply redone and no
+increment is skipped or applied twice; the cost of an increment grows with
+the days it touches, not with the whole summary.
 """
 
 from __future__ import annotations
@@ -22,28 +28,38 @@ from placement_analytics.functions.dates import instant, utc_iso
 from placement_analytics.sources import storage
 
 KEYS = ("sit_site_id", "event_local_dt", "line_item_id")
+SUMMARY_COLUMNS = (*KEYS, "row_count", "prints", "clicks")
+DAY_PREFIX = "event_local_dt="
 
 
 def _commits(spark: SparkSession, base: str) -> list[int]:
     names = storage.list_names(spark, f"{base}/_commits")
-    return sorted(int(n.split(".")[0]) for n in names if n.endswith(".json"))
+    return sorted(int(n.split(".")[0]) for n in names if n.endswith(".json") and n.split(".")[0].isdigit())
 
 
-def last_commit(spark: SparkSession, summary_dir: str) -> tuple[int, str | None]:
-    """The latest committed version and its loaded_at high mark (ISO text), or (0, None)."""
+def last_commit(spark: SparkSession, summary_dir: str) -> tuple[int, str | None, dict[str, int]]:
+    """The latest committed version, its loaded_at high mark and the version of every day."""
     base = summary_dir.rstrip("/")
-    versions = _commits(spark, base)
-    if not versions:
-        return 0, None
-    record = json.loads(storage.read_text(spark, f"{base}/_commits/{versions[-1]}.json"))
-    return versions[-1], record["high_mark"]
+    for version in reversed(_commits(spark, base)):
+        record = json.loads(storage.read_text(spark, f"{base}/_commits/{version}.json"))
+        # Records without a day map belong to an older layout and are passed over.
+        if "days" in record:
+            return version, record["high_mark"], {d: int(v) for d, v in record["days"].items()}
+    return 0, None, {}
 
 
-def read_summary(spark: SparkSession, summary_dir: str) -> DataFrame | None:
-    version, _mark = last_commit(spark, summary_dir)
-    if version == 0:
+def _read_days(spark: SparkSession, base: str, days: dict[str, int]) -> DataFrame | None:
+    if not days:
         return None
-    return spark.read.parquet(f"{summary_dir.rstrip('/')}/v={version}")
+    paths = [f"{base}/v={version}/{DAY_PREFIX}{day}" for day, version in sorted(days.items())]
+    df = spark.read.option("basePath", base).parquet(*paths)
+    return df.select(*SUMMARY_COLUMNS)
+
+
+def read_summary(spark: SparkSession, summary_dir: str) -> DataFrame | None:
+    """The committed summary, or None before the first increment."""
+    _version, _mark, days = last_commit(spark, summary_dir)
+    return _read_days(spark, summary_dir.rstrip("/"), days)
 
 
 def summarize(facts: DataFrame) -> DataFrame:
@@ -60,26 +76,30 @@ def merge_increment(
     """Merge facts loaded after the last high mark and at or before ``up_to``; return the version."""
     base = summary_dir.rstrip("/")
     up_to = config.to_instant(up_to)
-    version, mark = last_commit(spark, base)
+    version, mark, days = last_commit(spark, base)
     if mark is not None and config.to_instant(mark) >= up_to:
         return version
     rows = metrics.filter(F.col("loaded_at") <= instant(up_to))
     if mark is not None:
         rows = rows.filter(F.col("loaded_at") > instant(mark))
     increment = summarize(rows)
-    previous = read_summary(spark, base)
+    current = _read_days(spark, base, days)
     merged = increment
-    if previous is not None:
+    if current is not None:
+        touched = increment.select("event_local_dt").distinct()
+        previous = current.join(touched, "event_local_dt", "left_semi")
         merged = (
             previous.unionByName(increment)
             .groupBy(*KEYS)
             .agg(F.sum("row_count").alias("row_count"), F.sum("prints").alias("prints"), F.sum("clicks").alias("clicks"))
         )
     new_version = version + 1
-    merged.write.mode("overwrite").parquet(f"{base}/v={new_version}")
-    storage.write_text(
-        spark, f"{base}/_commits/{new_version}.json", json.dumps({"high_mark": utc_iso(up_to), "version": new_version})
-    )
+    folder = f"{base}/v={new_version}"
+    merged.repartition("event_local_dt").write.mode("overwrite").partitionBy("event_local_dt").parquet(folder)
+    written = [n[len(DAY_PREFIX):] for n in storage.list_names(spark, folder) if n.startswith(DAY_PREFIX)]
+    updated = {**days, **{day: new_version for day in written}}
+    record = {"high_mark": utc_iso(up_to), "version": new_version, "days": updated}
+    storage.write_text(spark, f"{base}/_commits/{new_version}.json", json.dumps(record, sort_keys=True))
     return new_version
 
 
@@ -91,5 +111,5 @@ def delivery_summary_merge(
         merge_increment(spark, metrics, summary_dir, point)
     summary = read_summary(spark, summary_dir)
     if summary is None:
-        return summarize(metrics.limit(0))
-    return summary.select(*KEYS, "row_count", "prints", "clicks")
+        return summarize(metrics.limit(0)).select(*SUMMARY_COLUMNS)
+    return summary

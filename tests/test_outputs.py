@@ -124,3 +124,16 @@ def test_audit_suite_counts_match_the_single_audits(spark, scratch):
         assert suite[("audit_deal_types", site)] == audits.audit_deal_types(tables.metrics_daily, tables.line_item, site, AS_OF).count()
         assert suite[("audit_active_levels", site)] == audits.audit_active_levels(tables.line_item, tables.campaign, site, AS_OF).count()
     assert suite[("audit_page_values", None)] == audits.audit_page_values(tables.line_item).count()
+
+
+def test_summary_merge_rewrites_only_the_days_an_increment_touches(spark, scratch):
+    metrics = read_table(spark, folder(), "metrics_daily")
+    base = os.path.join(scratch, "s")
+    delivery_summary_merge(spark, metrics, base, ["2025-04-01T00:00:00Z"])
+    delivery_summary_merge(spark, metrics, base, ["2025-04-01T00:00:00Z", "2025-04-08T00:00:00Z"])
+    second = os.listdir(os.path.join(base, "v=2"))
+    days = sorted(n for n in second if n.startswith("event_local_dt="))
+    first = sorted(n for n in os.listdir(os.path.join(base, "v=1")) if n.startswith("event_local_dt="))
+    # The second week's increment holds mostly new days plus a few late ones, never the whole history.
+    assert days and len(days) < len(first) + len(days)
+    assert not set(first) <= set(days)
