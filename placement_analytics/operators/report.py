@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placement_analytics import config
-from placement_analytics.functions.numbers import round6
+from placement_analytics.functions.numbers import ratio, round6
 from placement_analytics.operators.delivery import (
     line_item_performance,
     live_rows_with_totals,
-    performance_rows,
     window_range,
 )
 from placement_analytics.sources.tables import ReportTables
@@ -139,19 +138,45 @@ def report_matrix(
 ) -> DataFrame:
     """Both windows and all three audience modes, uncut and unrounded, in one job.
 
-    Live rows and both windows' sums come from one fact scan; the six
-    combinations are projections of that shared input.
+    One fact scan gives both windows' sums; one grouped aggregation gives every
+    cluster total for the six combinations (each audience mode is a condition
+    on is_ros), joined back once. Each live row then yields its four result
+    rows: 'all' and its own audience mode, for each window.
     """
     sites = config.check_sites(sites)
     as_of = config.to_instant(as_of)
     windows = {w: window_range(w) for w in config.TIME_WINDOWS}
     rows = live_rows_with_totals(tables, sites, windows, as_of)
-    parts = [
-        performance_rows(rows, w, mode, w).select(*MATRIX_COLUMNS)
-        for w in config.TIME_WINDOWS
-        for mode in config.ROS_FILTERS
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    keys = ["site_id", "priority_cluster"]
+    ros = F.col("is_ros")
+    totals = rows.groupBy(*keys).agg(
+        *[
+            F.sum(F.when(kept, F.col(f"impressions_{w}"))).alias(f"_total_{w}_{mode}")
+            for w in config.TIME_WINDOWS
+            for mode, kept in (("all", F.lit(True)), ("ros_only", ros), ("segmented_only", ~ros))
+        ]
+    )
+    joined = rows.join(F.broadcast(totals), keys, "inner")
+    own_mode = F.when(ros, F.lit("ros_only")).otherwise(F.lit("segmented_only"))
+
+    def result(window: str, mode: Column) -> Column:
+        impressions = F.col(f"impressions_{window}")
+        clicks = F.col(f"clicks_{window}")
+        if isinstance(mode, str):
+            total = F.col(f"_total_{window}_{mode}")
+            mode = F.lit(mode)
+        else:
+            total = F.when(ros, F.col(f"_total_{window}_ros_only")).otherwise(F.col(f"_total_{window}_segmented_only"))
+        return F.struct(
+            F.lit(window).alias("time_window_label"),
+            mode.alias("ros_filter_applied"),
+            impressions.alias("impressions"),
+            clicks.alias("clicks"),
+            ratio(clicks, impressions).alias("ctr"),
+            ratio(impressions, total).alias("share_of_impressions"),
+        )
+
+    combos = [result(w, m) for w in config.TIME_WINDOWS for m in ("all", own_mode)]
+    return joined.select(
+        "site_id", "priority_cluster", "line_item_id", "campaign_id", "is_ros", F.inline(F.array(*combos))
+    ).select(*MATRIX_COLUMNS)

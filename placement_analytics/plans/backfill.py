@@ -24,7 +24,6 @@ from placement_analytics.operators.timeline import (
     check_instants,
     ranked_snapshots,
     reports_at_instants,
-    snapshot_order,
     snapshot_rows,
 )
 from placement_analytics.sources import storage
@@ -95,4 +94,4 @@ def backfill_report_snapshots(
     if not storage.exists(spark, f"{base}/data"):
         return reports_at_instants(tables, instants).limit(0).select(*SNAPSHOT_COLUMNS)
     stored = spark.read.parquet(f"{base}/data").filter(F.col("instant_key").isin(*keys))
-    return stored.orderBy(*snapshot_order()).select(*SNAPSHOT_COLUMNS)
+    return stored.select(*SNAPSHOT_COLUMNS)
