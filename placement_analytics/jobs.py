@@ -322,12 +322,11 @@ def feed_snapshot_quarantine(spark: SparkSession, base_dir: str, output_dir: str
 
 
 def feed_snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feed.feed_snapshot_diff(feed.feed_load(read_table(spark, base_dir, "feed_snapshot")))
+    return feed.feed_snapshot_diff(_records(spark, base_dir))
 
 
 def feed_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    records = feed.feed_load(read_table(spark, base_dir, "feed_snapshot"))
-    return feed.feed_reconciliation(records, read_report_tables(spark, base_dir))
+    return feed.feed_reconciliation(_records(spark, base_dir), read_report_tables(spark, base_dir))
 
 
 def streaming_feed_ingest(
@@ -343,7 +342,16 @@ def streaming_feed_ingest(
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feed.feed_load(read_table(spark, base_dir, "feed_snapshot"))
+    """Parsed feed records, checkpointed when the session has a checkpoint folder.
+
+    Dashboard figures read the records several times (totals, distinct counts,
+    the snapshot grid); checkpointing parses each document once and cuts the
+    lineage, instead of parsing again in every branch.
+    """
+    records = feed.feed_load(read_table(spark, base_dir, "feed_snapshot"))
+    if spark.sparkContext.getCheckpointDir():
+        return records.checkpoint(eager=True)
+    return records
 
 
 def period_view(
