@@ -29,9 +29,9 @@ from placement_analytics.operators.timeline import (
 from placement_analytics.sources import storage
 from placement_analytics.sources.tables import ReportTables
 
-# A week of hourly instants per plan: large enough that per-batch overhead is
+# Ten days of hourly instants per plan: large enough that per-batch overhead is
 # small, small enough that an interrupted batch costs little to redo.
-DEFAULT_BATCH = 168
+DEFAULT_BATCH = 240
 
 
 def instant_key(t: _dt.datetime) -> str:
