@@ -162,6 +162,11 @@ def export_cap_overflow(
     return rollups.export_cap_overflow(read_report_tables(spark, base_dir), _now(as_of), cap)
 
 
+def owner_concentration(spark: SparkSession, base_dir: str, time_window: str = "today", as_of: Instant = None) -> DataFrame:
+    config.check_choice("time_window", time_window, config.TIME_WINDOWS)
+    return rollups.owner_concentration(read_report_tables(spark, base_dir), time_window, _now(as_of))
+
+
 def expiring_live_items(spark: SparkSession, base_dir: str, as_of: Instant = None, within_hours: int = 72) -> DataFrame:
     config.check_positive("within_hours", within_hours)
     return rollups.expiring_live_items(read_report_tables(spark, base_dir), _now(as_of), within_hours)

@@ -312,3 +312,46 @@ def expiring_live_items(
         F.col("impressions_td").alias("impressions"),
         F.col("clicks_td").alias("clicks"),
     )
+
+
+def owner_concentration(
+    tables: ReportTables, time_window: str = "today", as_of: _dt.datetime | str | None = None
+) -> DataFrame:
+    """How much of each site's live slider delivery its largest advertisers hold.
+
+    Builds on advertiser_delivery_rollup (owner totals over distinct live line
+    items; a null owner is one group). Per site: owners, impressions, the top
+    owner (most impressions, ties to the lower id, null last), the top-one
+    and top-five owner shares and the Herfindahl index over owners; the three
+    ratios are null when the site's impressions are not positive.
+    """
+    owners = advertiser_delivery_rollup(tables, time_window, as_of).select("site_id", "owner", "impressions")
+    totals = owners.groupBy("site_id").agg(
+        F.count(F.lit(1)).alias("owners"),
+        F.sum("impressions").alias("impressions"),
+        F.sum(F.col("impressions").cast("double") * F.col("impressions").cast("double")).alias("_squares"),
+    )
+    w = Window.partitionBy("site_id").orderBy(
+        F.col("impressions").desc(), F.col("owner").asc_nulls_last()
+    )
+    top = (
+        owners.withColumn("_rn", F.row_number().over(w))
+        .filter(F.col("_rn") <= 5)
+        .groupBy("site_id")
+        .agg(
+            F.sum("impressions").alias("_top5"),
+            F.max(F.when(F.col("_rn") == 1, F.col("impressions"))).alias("_top1"),
+            F.max(F.when(F.col("_rn") == 1, F.col("owner"))).alias("top_owner"),
+        )
+    )
+    positive = F.col("impressions") > 0
+    total = F.col("impressions").cast("double")
+    return totals.join(top, "site_id", "inner").select(
+        "site_id",
+        "owners",
+        "impressions",
+        "top_owner",
+        F.when(positive, F.col("_top1") / total).alias("top1_share"),
+        F.when(positive, F.col("_top5") / total).alias("top5_share"),
+        F.when(positive, F.col("_squares") / (total * total)).alias("hhi"),
+    )

@@ -30,6 +30,7 @@ JOBS = {
     "week_over_week": partial(jobs.week_over_week, as_of=AS_OF),
     "export_cap_overflow": partial(jobs.export_cap_overflow, as_of=AS_OF),
     "expiring_live_items": partial(jobs.expiring_live_items, as_of=AS_OF),
+    "owner_concentration": partial(jobs.owner_concentration, as_of=AS_OF),
     "live_items_by_day": partial(
         jobs.live_items_by_day, instants=daily_instants(dt.date(2025, 3, 10), dt.date(2025, 5, 8), dt.time(15, 0))
     ),
