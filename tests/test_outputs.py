@@ -137,3 +137,11 @@ def test_summary_merge_rewrites_only_the_days_an_increment_touches(spark, scratc
     # The second week's increment holds mostly new days plus a few late ones, never the whole history.
     assert days and len(days) < len(first) + len(days)
     assert not set(first) <= set(days)
+
+
+def test_export_reads_back_as_json_lines(spark, scratch):
+    from placement_analytics.plans.publish import read_feed_lines
+
+    written = jobs.feed_export(spark, folder(), as_of=AS_OF, output_dir=scratch)
+    back = read_feed_lines(spark, os.path.join(scratch, "records.json"), dashboard=False)
+    assert_same_rows(rows_of(back), rows_of(written))
