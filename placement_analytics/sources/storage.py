@@ -94,6 +94,14 @@ def remove_staging(spark: SparkSession, path: str) -> None:
     _fs(spark, path).delete(_path(spark, path), True)
 
 
+def remove_written_this_run(spark: SparkSession, path: str, written: set[str]) -> None:
+    """Remove a folder that this process wrote earlier in the same run (listed in ``written``)."""
+    if path not in written:
+        raise ValueError(f"refusing to remove {path!r}: it was not written by this run")
+    _fs(spark, path).delete(_path(spark, path), True)
+    written.discard(path)
+
+
 def single_part_file(spark: SparkSession, folder: str, suffix: str) -> str:
     """The one data file Spark wrote into ``folder``."""
     names = [n for n in list_names(spark, folder) if n.startswith("part-") and n.endswith(suffix)]

@@ -33,9 +33,17 @@ def _fact_stream(spark: SparkSession, source_path: str, max_files_per_trigger: i
 
 def _start_complete(aggregated: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool):
     folder = f"{output_dir.rstrip('/')}/totals"
+    spark = aggregated.sparkSession
+    written: set[str] = set()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        target = f"{folder}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(target)
+        # Once this batch's complete result is committed, earlier snapshots that
+        # this run wrote are superseded; removing them keeps storage bounded.
+        for older in sorted(written - {target}):
+            storage.remove_written_this_run(spark, older, written)
+        written.add(target)
 
     writer = (
         aggregated.writeStream.outputMode("complete")

@@ -27,6 +27,8 @@ def test_site_day_totals_stream_equals_batch_after_a_restart(spark, scratch):
     split_into_files(metrics, landing, 4)
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     streaming_site_day_totals(spark, landing, out, ck, max_files_per_trigger=1)
+    snapshots = [n for n in os.listdir(os.path.join(out, "totals")) if n.startswith("batch_id=")]
+    assert len(snapshots) == 1, snapshots
     result = streaming_site_day_totals(spark, landing, out, ck, max_files_per_trigger=1)
     expected = site_daily_delivery(metrics).select(*result.columns)
     assert_same_rows(rows_of(result), rows_of(expected))
