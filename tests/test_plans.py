@@ -42,3 +42,14 @@ def test_top_n_uses_a_group_limit_before_the_shuffle(tables):
 def test_zone_table_is_broadcast(tables):
     plan = plan_text(report.governance_report(tables, "MLA", as_of=AS_OF))
     assert "BroadcastHashJoin" in plan
+
+
+def test_fact_scan_reads_only_the_columns_it_needs(tables):
+    import re
+
+    plan = plan_text(report.governance_report(tables, "MLA", as_of=AS_OF))
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    fact = [s for s in schemas if "prints_qty" in s]
+    assert fact
+    for s in fact:
+        assert "deal_type" not in s and "loaded_at" not in s and "ad_priority" not in s
