@@ -101,3 +101,15 @@ def test_results_do_not_depend_on_the_session_zone(spark, tables, zone):
     assert got[0] == expected[0]
     assert_same_rows(got[1], expected[1])
     assert_same_rows(got[2], expected[2])
+
+
+def test_feed_today_counters_equal_window_metrics(tables):
+    from placement_analytics.operators.feed import multi_period_feed
+
+    feed = multi_period_feed(tables, AS_OF, cap=None).select("site", "li", "impr_td", "clk_td").distinct()
+    today = delivery.window_metrics(tables, None, "today", AS_OF)
+    joined = feed.join(today, (feed.site == today.site_id) & (feed.li == today.line_item_id), "left").collect()
+    assert joined
+    for r in joined:
+        assert r.impr_td == (r.impressions or 0)
+        assert r.clk_td == (r.clicks or 0)
