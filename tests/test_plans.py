@@ -53,3 +53,23 @@ def test_fact_scan_reads_only_the_columns_it_needs(tables):
     assert fact
     for s in fact:
         assert "deal_type" not in s and "loaded_at" not in s and "ad_priority" not in s
+
+
+def test_day_partitioned_facts_are_pruned_by_partition(spark, tables, scratch):
+    import os
+
+    from placement_analytics import jobs
+    from placement_analytics.sources.schemas import METRICS_DAILY
+    from placement_analytics.sources.tables import ReportTables
+
+    table = os.path.join(scratch, "facts")
+    jobs.ingest_metrics_daily(spark, os.path.join(data_root(), "sf0.001"), table, os.path.join(scratch, "q"))
+    partitioned = ReportTables(
+        line_item=tables.line_item,
+        campaign=tables.campaign,
+        metrics_daily=spark.read.parquet(table).select(*METRICS_DAILY.fieldNames()),
+        site_timezone=tables.site_timezone,
+    )
+    plan = plan_text(report.governance_report(partitioned, "MLA", as_of=AS_OF))
+    filters = [line for line in plan.split("\n") if "PartitionFilters: [" in line and "event_local_dt" in line]
+    assert filters and "2025-05-07" in filters[0] and "2025-05-09" in filters[0]
