@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placement_analytics.llm import languages, mixing, packing, quality, simhash
+from placement_analytics.llm import languages, licences, mixing, packing, quality, simhash
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,3 +44,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document."""
     return quality.assess(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named in every document."""
+    return licences.scan(_table(spark, folder, "documents"))
