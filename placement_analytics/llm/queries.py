@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placement_analytics.llm import languages, licences, mixing, packing, quality, simhash
+from placement_analytics.llm import languages, licences, mixing, packing, quality, simhash, topk
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -49,3 +49,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licences named in every document."""
     return licences.scan(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others."""
+    vectors = _table(spark, folder, "embeddings")
+    return topk.search(vectors, vectors.where("vec_id % 100 = 0"), k=10)
