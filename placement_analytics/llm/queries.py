@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placement_analytics.llm import languages, licences, mixing, packing, quality, simhash, topk
+from placement_analytics.llm import embeddings, languages, licences, mixing, packing, quality, simhash, topk
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,3 +55,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others."""
     vectors = _table(spark, folder, "embeddings")
     return topk.search(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and duplicate group of every embedding."""
+    return embeddings.near_duplicates(_table(spark, folder, "embeddings"), least_cosine=0.9)
