@@ -1,9 +1,11 @@
 """Token ids of whole texts, from a public tokenizer's file.
 
-Both kinds of tokenizer used here never let a token reach from a character
-that is not white space into white space behind it, so a text can be cut in
-front of white space and its pieces encoded one by one. Most pieces are common
-words: each task encodes a piece once and then looks it up.
+The tokenizers used here never let a token reach from a character that is not
+white space into white space behind it, so a text can be cut in front of white
+space and its pieces encoded one by one. Most pieces are common words. Each task
+looks up what it has met before, at two levels: whole pieces, and the parts that
+the tokenizer itself splits them into, so a known word with a new mark behind it
+is not encoded again.
 """
 
 from __future__ import annotations
@@ -18,8 +20,8 @@ import numpy as np
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-# Pieces that a task remembers before it starts afresh; about 100 MB.
-REMEMBERED_PIECES = 400_000
+# Entries of each level that a task remembers before it starts afresh; about 100 MB.
+REMEMBERED = 600_000
 
 
 class TextEncoder:
@@ -29,20 +31,28 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.normalizer, self.splitter, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
         self.end = np.array([end_id], "<u4").tobytes()
-        self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def _part(self, part: str) -> bytes:
+        ids = self.parts.get(part)
+        if ids is None:
+            ids = self.parts[part] = b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(part))
+        return ids
+
+    def _piece(self, piece: str) -> bytes:
+        text = self.normalizer.normalize_str(piece) if self.normalizer else piece
+        return b"".join(self._part(part) for part, _ in self.splitter.pre_tokenize_str(text))
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of every text with the end id behind them; a null text counts as empty."""
-        pieces = [_PIECE.findall(text or "") for text in texts]
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        out = []
-        for own in pieces:
-            new = list(set(own).difference(self.known))
-            for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[piece] = np.array(encoding.ids, "<u4").tobytes()
-            out.append(b"".join(map(self.known.__getitem__, own)) + self.end)
-        return out
+        for known in (self.pieces, self.parts):
+            if len(known) > REMEMBERED:
+                known.clear()
+        split = [_PIECE.findall(text or "") for text in texts]
+        for piece in set().union(*split).difference(self.pieces):
+            self.pieces[piece] = self._piece(piece)
+        return [b"".join(map(self.pieces.__getitem__, own)) + self.end for own in split]
