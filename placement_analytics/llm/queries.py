@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placement_analytics.llm import embeddings, languages, licences, mixing, packing, quality, simhash, topk
+from placement_analytics.llm import domain, embeddings, languages, licences, mixing, packing, quality, simhash, tokenfiles, topk
+from placement_analytics.llm.workspace import Workspace
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -60,3 +61,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and duplicate group of every embedding."""
     return embeddings.near_duplicates(_table(spark, folder, "embeddings"), least_cosine=0.9)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the files they were written to."""
+    path = f"{Workspace(spark).root}/token-files"
+    tokenfiles.write(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
+    return tokenfiles.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document reads like those labelled as good and not toxic."""
+    good = _table(spark, folder, "labels").where("quality = 1 and coalesce(toxic, 0) = 0")
+    return domain.score(_table(spark, folder, "documents"), good)

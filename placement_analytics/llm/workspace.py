@@ -21,10 +21,10 @@ class Workspace:
         self.root = f"{shared_dir(spark).rstrip('/')}/placement_analytics/llm/{uuid.uuid4().hex}"
         self.written: set[str] = set()
 
-    def save(self, frame: DataFrame, name: str) -> DataFrame:
+    def save(self, frame: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
         """Write ``frame`` and return it read back from the written table."""
         path = f"{self.root}/{name}"
-        frame.write.parquet(path)
+        frame.write.parquet(path, compression=compression)
         self.written.add(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
