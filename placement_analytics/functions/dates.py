@@ -17,9 +17,14 @@ def instant(as_of: _dt.datetime | str) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros(to_instant(as_of))))
 
 
+def _whole_days(micros: Column) -> Column:
+    """Days since the epoch, rounded down in whole numbers: doubles would round up far in the future."""
+    return F.call_function("div", micros - F.pmod(micros, F.lit(MICROS_PER_DAY)), F.lit(MICROS_PER_DAY))
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(_whole_days(F.unix_micros(ts)).cast("int"))
 
 
 def local_date(ts: Column, tz: Column | str) -> Column:

@@ -24,12 +24,15 @@ def _col(c: Column | str) -> Column:
 def json_value(text: Column | str) -> Column:
     """Variant of the one JSON value in ``text``; SQL null when there is not exactly one.
 
-    The text is parsed inside brackets, so trailing content after a complete
-    value ('[1] x') or a list of values ('1, 2') is rejected, while surrounding
-    white space is allowed. A JSON null gives a variant null, not SQL null.
+    The parser ignores what follows a complete value, so the text is parsed both
+    as an array element and as an object member: no text can close the one and
+    the other early. White space around the value is allowed. A JSON null gives a
+    variant null, not SQL null.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
-    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
+    element = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), _col(text), F.lit("}")))
+    alone = member.isNotNull() & F.try_variant_get(element, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(element, "$[0]", "variant"))
 
 
 def json_text(text: Column | str) -> Column:

@@ -34,6 +34,7 @@ from placement_analytics.plans import backfill, feed_tables, ingest, publish, su
 from placement_analytics.session import job_dir
 from placement_analytics.sources.tables import read_report_tables, read_table, table_path
 from placement_analytics.streaming import delivery_totals, feed_ingest
+from placement_analytics.streaming.runner import FILES_PER_BATCH
 
 Instant = _dt.datetime | str | None
 
@@ -499,12 +500,16 @@ def delivery_summary_merge(
 
 
 def streaming_site_day_totals(
-    spark: SparkSession, base_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep per-site, per-day delivery totals current as facts stream in."""
     base = _out(spark, output_dir, "streaming_site_day_totals", base_dir)
     return delivery_totals.streaming_site_day_totals(
-        spark, table_path(base_dir, "metrics_daily"), base, checkpoint_dir or f"{base}/_checkpoint"
+        spark, table_path(base_dir, "metrics_daily"), base, checkpoint_dir or f"{base}/_checkpoint", max_files_per_trigger
     )
 
 
@@ -515,11 +520,12 @@ def streaming_window_metrics(
     as_of: Instant = None,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep live line items' window delivery current as facts stream in."""
     config.check_choice("time_window", time_window, config.TIME_WINDOWS)
     as_of = _now(as_of)
-    base = _out(spark, output_dir, "streaming_window_metrics", base_dir)
+    base = _out(spark, output_dir, "streaming_item_day_totals", base_dir)
     return delivery_totals.streaming_window_metrics(
         spark,
         read_report_tables(spark, base_dir),
@@ -528,6 +534,7 @@ def streaming_window_metrics(
         checkpoint_dir or f"{base}/_checkpoint",
         time_window,
         as_of,
+        max_files_per_trigger,
     )
 
 

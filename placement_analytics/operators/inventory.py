@@ -187,7 +187,7 @@ def cluster_of() -> Column:
     for cluster, _rank, level in config.CLUSTER_CATALOGUE:
         if level is not None:
             expr = expr.when(F.col("slider_level") == level, F.lit(cluster))
-    return expr.otherwise(F.lit("UNKNOWN"))
+    return expr
 
 
 def cluster_rank(cluster: Column) -> Column:

@@ -91,14 +91,17 @@ def orphan_line_items(line_item: DataFrame, campaign: DataFrame) -> DataFrame:
 def orphan_delivery(metrics: DataFrame, line_item: DataFrame) -> DataFrame:
     """Facts whose line item is unknown, per site and day, repeats included."""
     known = line_item.select("line_item_id").distinct()
+    per_item = metrics.groupBy("sit_site_id", "event_local_dt", "line_item_id").agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum("prints_qty").alias("prints"), F.sum("clicks_qty").alias("clicks")
+    )
     return (
-        metrics.join(known, "line_item_id", "left_anti")
+        per_item.join(known, "line_item_id", "left_anti")
         .groupBy("sit_site_id", "event_local_dt")
         .agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.countDistinct("line_item_id").alias("line_items"),
-            F.sum("prints_qty").alias("prints"),
-            F.sum("clicks_qty").alias("clicks"),
+            F.sum("row_count").alias("row_count"),
+            F.count("line_item_id").alias("line_items"),
+            F.sum("prints").alias("prints"),
+            F.sum("clicks").alias("clicks"),
         )
     )
 

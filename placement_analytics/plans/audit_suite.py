@@ -3,10 +3,10 @@
 The five whole-table audits are written to ``<output_dir>/<audit>/site=_all``.
 The two site-bound audits are computed for all seven sites in one pass each
 (one fact scan, not seven) and written partitioned by site, so each site's
-result sits in ``<output_dir>/<audit>/site=<site>``. Each audit is marked done
-for the instant after its write commits; a rerun with the same instant skips
-finished audits and completes the rest, and a run for a new instant replaces
-the earlier tables of every audit.
+result sits in ``<output_dir>/<audit>/site=<site>``. A progress record lists the
+audits whose writes have committed. A run that was interrupted goes on from
+there at the same instant; once a suite is complete the record is empty again,
+so the next run sees the tables as they then are and replaces every result.
 """
 
 from __future__ import annotations
@@ -68,17 +68,20 @@ def run_audit_suite(
     as_of = config.to_instant(as_of)
     stamp = utc_iso(as_of)
     base = output_dir.rstrip("/")
+    progress = f"{base}/_progress.json"
+    record = json.loads(storage.read_text(spark, progress)) if storage.exists(spark, progress) else {}
+    finished = record["finished"] if record.get("as_of") == stamp else []
     summaries = []
     for audit, site_bound, result in audit_tables(tables, as_of):
         folder = f"{base}/{audit}"
-        marker = f"{base}/_done/{audit}.json"
-        done = storage.exists(spark, marker) and json.loads(storage.read_text(spark, marker)).get("as_of") == stamp
-        if not done:
+        if audit not in finished:
             _write(result, folder, site_bound)
-            storage.write_text(spark, marker, json.dumps({"as_of": stamp}))
+            finished = [*finished, audit]
+            storage.write_text(spark, progress, json.dumps({"as_of": stamp, "finished": finished}))
         sites = config.SITE_CODES if site_bound else (SITE_FREE,)
         runs = spark.createDataFrame([(s,) for s in sites], "site string")
-        counts = spark.read.parquet(folder).groupBy("site").agg(F.count(F.lit(1)).alias("result_rows"))
+        # The declared column lets an audit without any row be read back.
+        counts = spark.read.schema("site string").parquet(folder).groupBy("site").agg(F.count(F.lit(1)).alias("result_rows"))
         summaries.append(
             runs.join(counts, "site", "left").select(
                 F.lit(audit).alias("audit"),
@@ -86,6 +89,7 @@ def run_audit_suite(
                 F.coalesce(F.col("result_rows"), F.lit(0)).cast("bigint").alias("result_rows"),
             )
         )
+    storage.write_text(spark, progress, json.dumps({"as_of": stamp, "finished": []}))
     out = summaries[0]
     for part in summaries[1:]:
         out = out.unionByName(part)

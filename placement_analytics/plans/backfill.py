@@ -91,7 +91,9 @@ def backfill_report_snapshots(
         name = hashlib.sha1(",".join(keys).encode("utf-8")).hexdigest()[:16]
         storage.write_text(spark, f"{done_dir}/{name}.json", json.dumps(keys))
     keys = [instant_key(t) for t in instants]
+    empty = reports_at_instants(tables, instants).limit(0).select(*SNAPSHOT_COLUMNS)
     if not storage.exists(spark, f"{base}/data"):
-        return reports_at_instants(tables, instants).limit(0).select(*SNAPSHOT_COLUMNS)
-    stored = spark.read.parquet(f"{base}/data").filter(F.col("instant_key").isin(*keys))
+        return empty
+    # Instants at which nothing was live leave no file to take the columns from.
+    stored = spark.read.schema(empty.withColumn("instant_key", F.lit("")).schema).parquet(f"{base}/data").filter(F.col("instant_key").isin(*keys))
     return stored.select(*SNAPSHOT_COLUMNS)

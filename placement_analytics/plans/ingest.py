@@ -1,11 +1,11 @@
 """Loading delivery fact files into a day-partitioned table with a quarantine.
 
-Rows are read against the declared nine-column schema (a mismatch fails the
-job before anything is written). Rows that no report can ever show — an
-unknown site or a missing day — go to the quarantine with their reason.
-Accepted rows are written with dynamic partition overwrite by
-event_local_dt, so loading the same input again replaces the days it covers
-instead of adding to them.
+Every file is checked against the declared nine-column schema (a mismatch
+fails the job before anything is written). Rows that no report can ever show —
+an unknown site or a missing day — go to the quarantine with their reason.
+Accepted rows are partitioned by day and by the input they came from. Loading
+an input again replaces its own rows on the days it covers; what other inputs
+brought for those days, late rows above all, stays.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from placement_analytics import config
 from placement_analytics.sources.schemas import METRICS_DAILY
-from placement_analytics.sources.tables import read_declared
+from placement_analytics.sources.tables import check_every_file, read_declared
 
 
 def rejection_reason() -> F.Column:
@@ -43,12 +43,15 @@ def ingest_metrics_daily(
 ) -> DataFrame:
     """Load ``source_path`` into ``table_dir``; return the accepted rows of this input."""
     metrics = read_declared(spark, source_path, METRICS_DAILY, "metrics_daily")
+    check_every_file(metrics, METRICS_DAILY)
     accepted, rejected = split_facts(metrics)
+    # Rows of a day go together into few files, but a large day is split over tasks.
     (
-        accepted.repartition("event_local_dt")
+        accepted.withColumn("source", F.lit(source_key(source_path)))
+        .hint("rebalance", "event_local_dt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_local_dt")
+        .partitionBy("event_local_dt", "source")
         .parquet(table_dir)
     )
     (

@@ -1,7 +1,8 @@
 """An incrementally maintained delivery summary per site, day and line item.
 
 Each increment takes the facts loaded after the last committed high mark, up
-to its own mark, sums them per key and merges them into the summary: keys
+to a given instant, and records the newest load it held as its own mark, so
+facts that land later are never taken for merged. It sums them per key and merges them into the summary: keys
 already present are updated (late rows add to their day), new keys are added.
 
 The summary is stored copy-on-write by day. An increment rewrites only the
@@ -82,6 +83,10 @@ def merge_increment(
     rows = metrics.filter(F.col("loaded_at") <= instant(up_to))
     if mark is not None:
         rows = rows.filter(F.col("loaded_at") > instant(mark))
+    newest = rows.agg(F.unix_micros(F.max("loaded_at")).alias("micros")).first()["micros"]
+    if newest is None:
+        return version
+    high_mark = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=newest)
     increment = summarize(rows)
     current = _read_days(spark, base, days)
     merged = increment
@@ -95,10 +100,10 @@ def merge_increment(
         )
     new_version = version + 1
     folder = f"{base}/v={new_version}"
-    merged.repartition("event_local_dt").write.mode("overwrite").partitionBy("event_local_dt").parquet(folder)
+    merged.hint("rebalance", "event_local_dt").write.mode("overwrite").partitionBy("event_local_dt").parquet(folder)
     written = [n[len(DAY_PREFIX):] for n in storage.list_names(spark, folder) if n.startswith(DAY_PREFIX)]
     updated = {**days, **{day: new_version for day in written}}
-    record = {"high_mark": utc_iso(up_to), "version": new_version, "days": updated}
+    record = {"high_mark": utc_iso(high_mark), "version": new_version, "days": updated}
     storage.write_text(spark, f"{base}/_commits/{new_version}.json", json.dumps(record, sort_keys=True))
     return new_version
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -47,11 +49,28 @@ def read_declared(
     Only the footer is read for the check; the scan itself uses the declared
     schema, so column pruning and filter pushdown reach the files.
     """
+    # JSON columns may repeat an object's member, which is valid; the last one counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     stored = spark.read.parquet(path).schema
     check_schema(stored, schema, what or path)
     return spark.read.schema(schema).parquet(path)
 
 
+def check_every_file(table: DataFrame, schema: T.StructType) -> None:
+    """Fail when any file behind ``table`` disagrees with ``schema``.
+
+    A column that one file lacks would otherwise load as nulls. Only footers are
+    read, several at a time; meant for the files of one load, not a whole table.
+    """
+    spark = table.sparkSession
+
+    def check(file: str) -> None:
+        check_schema(spark.read.parquet(file).schema, schema, file)
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(check, map(unquote, table.inputFiles())))
+
+
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 

@@ -2,7 +2,7 @@
 
 Both streams aggregate with Spark's state store and no watermark: every row
 counts whenever it arrives, and the state holds one entry per output key
-(site and day, or site and live line item), not per fact. Each micro-batch
+(site and day, with or without line item), not per fact. Each micro-batch
 writes the complete result under its batch id; readers take the newest
 committed batch, and a replayed batch overwrites its own earlier attempt.
 """
@@ -10,17 +10,16 @@ committed batch, and a replayed batch overwrites its own earlier attempt.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placement_analytics import config
-from placement_analytics.functions.dates import local_date, instant, utc_day
-from placement_analytics.operators.inventory import priority_clusters
+from placement_analytics.operators.delivery import window_metrics
 from placement_analytics.sources import storage
 from placement_analytics.sources.schemas import METRICS_DAILY
 from placement_analytics.sources.tables import ReportTables
-from placement_analytics.streaming.runner import latest_batch, run_to_completion
+from placement_analytics.streaming.runner import FILES_PER_BATCH, latest_batch, run_to_completion
 
 
 def _fact_stream(spark: SparkSession, source_path: str, max_files_per_trigger: int) -> DataFrame:
@@ -67,7 +66,7 @@ def streaming_site_day_totals(
     source_path: str,
     output_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Run the per-site, per-day totals stream over the available facts and return the totals."""
     facts = _fact_stream(spark, source_path, max_files_per_trigger)
@@ -75,37 +74,10 @@ def streaming_site_day_totals(
     return read_totals(spark, output_dir, site_day_totals(spark.read.schema(METRICS_DAILY).parquet(source_path).limit(0)))
 
 
-def live_window_totals(
-    facts: DataFrame,
-    tables: ReportTables,
-    time_window: str,
-    as_of: _dt.datetime | str,
-) -> DataFrame:
-    """Window sums of live line items from a fact stream joined to static live keys and zones."""
-    config.check_choice("time_window", time_window, config.TIME_WINDOWS)
-    as_of = config.to_instant(as_of)
-    sites = config.SITE_CODES
-    days = config.WINDOW_DAYS[time_window]
-    day = utc_day(as_of)
-    lo, hi = day - _dt.timedelta(days=days), day + _dt.timedelta(days=1)
-    zones = F.broadcast(
-        tables.site_timezone.filter(F.col("site_id").isin(*sites)).select(
-            F.col("site_id").alias("sit_site_id"), local_date(instant(as_of), F.col("tz")).alias("today")
-        )
-    )
-    live = (
-        priority_clusters(tables.line_item, tables.campaign, sites, as_of)
-        .select(F.col("site_id").alias("sit_site_id"), "line_item_id")
-        .distinct()
-    )
-    in_window = (
-        facts.filter(F.col("event_local_dt").between(F.lit(lo), F.lit(hi)) & F.col("sit_site_id").isin(*sites))
-        .join(zones, "sit_site_id", "inner")
-        .filter(F.col("event_local_dt").between(F.date_sub(F.col("today"), days - 1), F.col("today")))
-        .join(live, ["sit_site_id", "line_item_id"], "inner")
-    )
-    return in_window.groupBy(F.col("sit_site_id").alias("site_id"), "line_item_id").agg(
-        F.sum("prints_qty").alias("impressions"), F.sum("clicks_qty").alias("clicks")
+def item_day_totals(facts: DataFrame) -> DataFrame:
+    """Sums per site, day and line item, under the fact table's own column names."""
+    return facts.groupBy("sit_site_id", "event_local_dt", "line_item_id").agg(
+        F.sum("prints_qty").alias("prints_qty"), F.sum("clicks_qty").alias("clicks_qty")
     )
 
 
@@ -117,14 +89,17 @@ def streaming_window_metrics(
     checkpoint_dir: str,
     time_window: str = "today",
     as_of: _dt.datetime | str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Run the live window-totals stream over the available facts and return the totals."""
+    """Take in the available facts, then return the window totals of the items live at ``as_of``.
+
+    The stream knows nothing of windows or live items: both are applied to its
+    totals on reading, so each refresh can ask for another instant or window.
+    """
     facts = _fact_stream(spark, source_path, max_files_per_trigger)
-    aggregated = live_window_totals(facts, tables, time_window, as_of)
-    run_to_completion(_start_complete(aggregated, output_dir, checkpoint_dir, True))
-    empty = live_window_totals(spark.read.schema(METRICS_DAILY).parquet(source_path).limit(0), tables, time_window, as_of)
-    return read_totals(spark, output_dir, empty)
+    run_to_completion(_start_complete(item_day_totals(facts), output_dir, checkpoint_dir, True))
+    totals = read_totals(spark, output_dir, item_day_totals(spark.read.schema(METRICS_DAILY).parquet(source_path).limit(0)))
+    return window_metrics(replace(tables, metrics_daily=totals), None, time_window, as_of)
 
 
 def read_totals(spark: SparkSession, output_dir: str, empty: DataFrame) -> DataFrame:

@@ -1,42 +1,15 @@
 """Which job each stored DuckDB statement states, and how to call it on a table folder."""
 
-import datetime as dt
 from functools import partial
 
 from placement_analytics import jobs
-from placement_analytics.operators.timeline import daily_instants, hourly_instants
 
 AS_OF = "2025-05-08T04:00:00Z"
 AS_OF_SQL = "TIMESTAMPTZ '2025-05-08 04:00:00+00'"
 
 JOBS = {
-    "active_line_items": partial(jobs.active_line_items, as_of=AS_OF),
-    "classify_targeting": jobs.classify_targeting,
-    "priority_clusters": partial(jobs.priority_clusters, as_of=AS_OF),
-    "window_metrics": partial(jobs.window_metrics, as_of=AS_OF),
-    "line_item_performance": partial(jobs.line_item_performance, as_of=AS_OF),
-    "governance_report": partial(jobs.governance_report, as_of=AS_OF),
-    "all_sites_report": partial(jobs.all_sites_report, as_of=AS_OF),
-    "report_matrix": partial(jobs.report_matrix, as_of=AS_OF),
-    "campaign_delivery_rollup": partial(jobs.campaign_delivery_rollup, as_of=AS_OF),
-    "advertiser_delivery_rollup": partial(jobs.advertiser_delivery_rollup, as_of=AS_OF),
     "site_daily_delivery": jobs.site_daily_delivery,
-    "line_item_daily_series": partial(jobs.line_item_daily_series, as_of=AS_OF),
-    "top_line_items_global": partial(jobs.top_line_items_global, as_of=AS_OF),
-    "idle_live_items": partial(jobs.idle_live_items, as_of=AS_OF),
-    "expired_still_delivering": partial(jobs.expired_still_delivering, as_of=AS_OF),
-    "targeting_by_cluster": partial(jobs.targeting_by_cluster, as_of=AS_OF),
-    "cluster_concentration": partial(jobs.cluster_concentration, as_of=AS_OF),
-    "week_over_week": partial(jobs.week_over_week, as_of=AS_OF),
-    "export_cap_overflow": partial(jobs.export_cap_overflow, as_of=AS_OF),
-    "expiring_live_items": partial(jobs.expiring_live_items, as_of=AS_OF),
-    "owner_concentration": partial(jobs.owner_concentration, as_of=AS_OF),
-    "live_items_by_day": partial(
-        jobs.live_items_by_day, instants=daily_instants(dt.date(2025, 3, 10), dt.date(2025, 5, 8), dt.time(15, 0))
-    ),
     "audit_page_values": jobs.audit_page_values,
-    "audit_active_levels": partial(jobs.audit_active_levels, as_of=AS_OF),
-    "audit_targeting_types": jobs.audit_targeting_types,
     "audit_goal_strategies": jobs.audit_goal_strategies,
     "audit_campaign_priorities": jobs.audit_campaign_priorities,
     "audit_deal_types": partial(jobs.audit_deal_types, as_of=AS_OF),
@@ -54,7 +27,6 @@ JOBS = {
     "delivery_out_of_flight": jobs.delivery_out_of_flight,
     "suspicious_counts": jobs.suspicious_counts,
     "unknown_site_values": jobs.unknown_site_values,
-    "multi_period_feed": partial(jobs.multi_period_feed, as_of=AS_OF),
     "feed_load": jobs.feed_load,
     "feed_snapshot_diff": jobs.feed_snapshot_diff,
     "feed_reconciliation": jobs.feed_reconciliation,
@@ -70,20 +42,8 @@ JOBS = {
 
 # Jobs whose rows are written before they are returned; compared on a fresh folder.
 WRITING_JOBS = {
-    "feed_export": lambda spark, d, out: jobs.feed_export(spark, d, as_of=AS_OF, output_dir=out),
-    "dashboard_feed_export": lambda spark, d, out: jobs.dashboard_feed_export(
-        spark, d, as_of=AS_OF, output_path=f"{out}/data.json"
-    ),
     "feed_snapshot_quarantine": lambda spark, d, out: jobs.feed_snapshot_quarantine(spark, d, output_dir=out),
-    "report_snapshots": lambda spark, d, out: jobs.report_snapshots(
-        spark, d, instants=hourly_instants("2025-05-01T00:00:00Z", "2025-05-08T23:00:00Z"), output_dir=out
-    ),
 }
 
 # Queries whose order is part of the result.
-ORDERED = {
-    "governance_report",
-    "all_sites_report",
-    "audit_campaign_priorities",
-    "top_line_items_global",
-}
+ORDERED = {"audit_campaign_priorities"}

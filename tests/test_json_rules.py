@@ -13,6 +13,8 @@ from placement_analytics.functions.json import (
     json_value,
     member,
 )
+from placement_analytics.functions.dates import utc_text
+from placement_analytics.operators.feed import feed_load
 from placement_analytics.operators.inventory import targeting_type
 
 CASES = [
@@ -26,6 +28,10 @@ CASES = [
     ('""', '""', "other"),
     ("[1] x", "null", "malformed"),
     ("1, 2", "null", "malformed"),
+    ("[]]", "null", "malformed"),
+    ("1],[2", "null", "malformed"),
+    ("1}", "null", "malformed"),
+    ('["P"]] junk', "null", "malformed"),
     ("", "null", "malformed"),
     ('["DEPRECATED"', "null", "malformed"),
     ("{'a':1}", "null", "malformed"),
@@ -114,3 +120,18 @@ def test_slider_level_on_raw_text_agrees_with_the_reserialised_text(spark):
         F.when(strict_slider_match(), slider_level()).alias("level"), loose_slider_match().alias("loose")
     ).collect()
     assert [(g.level, g.loose) for g in got] == [(r[1], r[2]) for r in rows]
+
+
+def test_repeated_members_are_valid_in_loaded_tables(spark, scratch):
+    """Reading a table is enough for its JSON columns to allow a member name twice."""
+    from placement_analytics.sources.tables import read_table
+
+    rows = [(1, None, '{"data": [{"li": 1, "li": 2}, {"li": 3}]}')]
+    spark.createDataFrame(rows, "snapshot_id long, fetched_at timestamp, body string").write.parquet(f"{scratch}/feed_snapshot.parquet")
+    table = read_table(spark, scratch, "feed_snapshot")
+    assert [r.li for r in feed_load(table).orderBy("record_index").collect()] == [2, 3]
+
+
+def test_the_last_representable_instant_prints_unchanged(spark):
+    last = spark.sql("SELECT TIMESTAMP '9999-12-31 23:59:59.999999' AS t").select(utc_text(F.col("t")))
+    assert last.first()[0] == "9999-12-31 23:59:59.999999"

@@ -57,18 +57,35 @@ def test_dashboard_document_reads_back_with_the_feed_loader(spark, scratch):
 def test_audit_suite_runs_nineteen_audits_and_resumes(spark, scratch):
     first = jobs.audit_suite(spark, folder(), as_of=AS_OF, output_dir=scratch)
     assert first.count() == 19
-    marker = os.path.join(scratch, "_done", "audit_page_values.json")
-    stamp = os.path.getmtime(marker)
+    counts = rows_of(first)
+    # As if the run had stopped after one audit: that one is not written again.
+    progress = os.path.join(scratch, "_progress.json")
+    record = json.load(open(progress))
+    assert record["finished"] == []
+    storage.write_text(spark, progress, json.dumps({**record, "finished": ["audit_page_values"]}))
+    written = {a: os.path.getmtime(os.path.join(scratch, a)) for a in ("audit_page_values", "audit_deal_types")}
     again = jobs.audit_suite(spark, folder(), as_of=AS_OF, output_dir=scratch)
-    assert os.path.getmtime(marker) == stamp
-    assert_same_rows(rows_of(again), rows_of(first))
+    assert_same_rows(rows_of(again), counts)
+    assert os.path.getmtime(os.path.join(scratch, "audit_page_values")) == written["audit_page_values"]
+    assert os.path.getmtime(os.path.join(scratch, "audit_deal_types")) > written["audit_deal_types"]
+
+
+def test_suite_and_backfill_at_an_instant_without_live_rows(spark, scratch):
+    later = "2031-06-01T00:00:00Z"
+    suite = jobs.audit_suite(spark, folder(), as_of=later, output_dir=os.path.join(scratch, "a"))
+    assert suite.count() == 19
+    assert suite.filter("audit = 'audit_deal_types' and result_rows > 0").count() == 0
+    past = "1999-01-01T00:00:00Z"
+    assert jobs.report_snapshots(spark, folder(), instants=[past], output_dir=os.path.join(scratch, "b")).count() == 0
 
 
 def test_backfill_skips_instants_already_written(spark, scratch):
     instants = ["2025-05-07T00:00:00Z", "2025-05-07T12:00:00Z"]
     first = jobs.report_snapshots(spark, folder(), instants=instants[:1], output_dir=scratch)
+    written = os.path.join(scratch, "data", "instant_key=20250507T000000Z")
+    stamp = os.path.getmtime(written)
     both = jobs.report_snapshots(spark, folder(), instants=instants, output_dir=scratch)
-    assert sorted(os.listdir(os.path.join(scratch, "_done"))) and both.count() >= first.count()
+    assert os.path.getmtime(written) == stamp
     single = jobs.report_snapshots(spark, folder(), instants=instants[1:], output_dir=scratch)
     assert both.count() == first.count() + single.count()
 
@@ -85,6 +102,39 @@ def test_ingest_replaces_days_and_quarantines(spark, scratch):
     assert set(r.reason for r in rejected.select("reason").distinct().collect()) <= {"unknown_site", "missing_day"}
 
 
+def test_inputs_that_share_days_keep_each_others_rows(spark, scratch):
+    metrics = read_table(spark, folder(), "metrics_daily")
+    early, late = metrics.filter("line_item_id % 3 > 0"), metrics.filter("line_item_id % 3 = 0")
+    table, quarantine = os.path.join(scratch, "t"), os.path.join(scratch, "q")
+    accepted = []
+    for name, rows in (("a", early), ("b", late), ("a", early)):
+        if not os.path.exists(os.path.join(scratch, name)):
+            rows.write.parquet(os.path.join(scratch, name, "metrics_daily.parquet"))
+        accepted.append(jobs.ingest_metrics_daily(spark, os.path.join(scratch, name), table, quarantine).count())
+    assert spark.read.parquet(table).count() == accepted[0] + accepted[1]
+
+
+def test_one_bad_file_among_good_ones_fails_the_load(spark, scratch):
+    source = os.path.join(scratch, "metrics_daily.parquet")
+    metrics = read_table(spark, folder(), "metrics_daily").limit(50)
+    metrics.write.parquet(source)
+    metrics.drop("clicks_qty").write.mode("append").parquet(source)
+    with pytest.raises(SchemaMismatch):
+        jobs.ingest_metrics_daily(spark, scratch, os.path.join(scratch, "t"), os.path.join(scratch, "q"))
+    assert not os.path.exists(os.path.join(scratch, "t"))
+
+
+def test_merge_takes_in_facts_that_land_after_it(spark, scratch):
+    metrics = read_table(spark, folder(), "metrics_daily")
+    cut = metrics.selectExpr("percentile_approx(loaded_at, 0.6)").first()[0]
+    source, summary = os.path.join(scratch, "metrics_daily.parquet"), os.path.join(scratch, "s")
+    metrics.filter(F.col("loaded_at") <= F.lit(cut)).write.parquet(source)
+    jobs.delivery_summary_merge(spark, scratch, summary_dir=summary)
+    metrics.filter(F.col("loaded_at") > F.lit(cut)).write.mode("append").parquet(source)
+    merged = jobs.delivery_summary_merge(spark, scratch, summary_dir=summary)
+    assert merged.agg(F.sum("row_count")).first()[0] == metrics.count()
+
+
 def test_ingest_rejects_a_schema_mismatch(spark, scratch):
     bad = os.path.join(scratch, "metrics_daily.parquet")
     spark.range(3).withColumnRenamed("id", "line_item_id").write.parquet(bad)
@@ -135,8 +185,7 @@ def test_summary_merge_rewrites_only_the_days_an_increment_touches(spark, scratc
     days = sorted(n for n in second if n.startswith("event_local_dt="))
     first = sorted(n for n in os.listdir(os.path.join(base, "v=1")) if n.startswith("event_local_dt="))
     # The second week's increment holds mostly new days plus a few late ones, never the whole history.
-    assert days and len(days) < len(first) + len(days)
-    assert not set(first) <= set(days)
+    assert days and len(set(days) & set(first)) < len(first)
 
 
 def test_export_reads_back_as_json_lines(spark, scratch):

@@ -39,11 +39,10 @@ def test_window_metrics_stream_equals_batch(spark, scratch):
     tables = read_report_tables(spark, base)
     landing = os.path.join(scratch, "landing")
     split_into_files(tables.metrics_daily, landing, 3)
-    result = streaming_window_metrics(
-        spark, tables, landing, os.path.join(scratch, "out"), os.path.join(scratch, "ck"), "last_7_days", AS_OF
-    )
-    expected = window_metrics(tables, None, "last_7_days", AS_OF)
-    assert_same_rows(rows_of(result), rows_of(expected, result.columns))
+    # Each refresh may ask for another window and instant of the same stream.
+    for window, as_of in (("today", AS_OF), ("last_7_days", AS_OF), ("today", "2025-05-02T12:00:00Z")):
+        result = streaming_window_metrics(spark, tables, landing, os.path.join(scratch, "out"), os.path.join(scratch, "ck"), window, as_of)
+        assert_same_rows(rows_of(result), rows_of(window_metrics(tables, None, window, as_of), result.columns))
 
 
 def test_feed_ingest_stream_yields_each_record_once(spark, scratch):
