@@ -85,11 +85,13 @@ def variants(max_bits: int) -> list[tuple[int, int]]:
 def _links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links among fingerprints that share a key; ``keys`` are sorted."""
     left, right, pending = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
+    # Counting bits of a signed number would count those of its absolute value.
+    bits = prints.view(np.uint64)
     at, step = np.arange(len(keys)), 1
     while len(at):
         at = at[: np.searchsorted(at, len(keys) - step)]
         at = at[keys[at + step] == keys[at]]
-        close = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= max_bits]
+        close = at[np.bitwise_count(bits[at] ^ bits[at + step]) <= max_bits]
         left.append(prints[close])
         right.append(prints[close + step])
         pending += len(close)
