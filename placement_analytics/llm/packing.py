@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placement_analytics.llm.tokens import TextEncoder
+from placement_analytics.llm.tokens import worker_encoder
 
 MAX_TOKENS = 4096
 END_ID = 2
@@ -44,7 +44,7 @@ def slices(batch: pa.RecordBatch, column: int) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _pack_batches(batches: Iterator[pa.RecordBatch], tokenizer_file: str, longest: int) -> Iterator[pa.RecordBatch]:
-    encoder = TextEncoder(tokenizer_file, END_ID)
+    encoder = worker_encoder(tokenizer_file, END_ID)
     names = ["doc_id", "start", "length", "doc_tokens", "ids"]
     for batch in batches:
         for part, texts in slices(batch, 1):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placement_analytics.llm.packing import END_ID, slices
-from placement_analytics.llm.tokens import TextEncoder
+from placement_analytics.llm.tokens import worker_encoder
 from placement_analytics.llm.workspace import Workspace
 
 LONGEST_CODE = 18
@@ -101,7 +101,7 @@ class Code:
 
 
 def _encode_texts(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
-    encoder = TextEncoder(tokenizer_file, END_ID)
+    encoder = worker_encoder(tokenizer_file, END_ID)
     for batch in batches:
         for part, texts in slices(batch, 1):
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(encoder.encode(texts), pa.binary())], names=["doc_id", "ids"])

@@ -2,7 +2,7 @@
 
 The tokenizers used here never let a token reach from a character that is not
 white space into white space behind it, so a text can be cut in front of white
-space and its pieces encoded one by one. Most pieces are common words. Each task
+space and its pieces encoded one by one. Most pieces are common words. Each worker
 looks up what it has met before, at two levels: whole pieces, and the parts that
 the tokenizer itself splits them into, so a known word with a new mark behind it
 is not encoded again.
@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 
@@ -20,8 +21,11 @@ import numpy as np
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-# Entries of each level that a task remembers before it starts afresh; about 100 MB.
+# Entries of each level that a worker remembers before it starts afresh; about 100 MB.
 REMEMBERED = 600_000
+# Pieces normalised in one call, with a character between them that no normaliser changes or joins to its neighbours.
+_JOINED = 1000
+_JOINT = "\0"
 
 
 class TextEncoder:
@@ -43,9 +47,15 @@ class TextEncoder:
             ids = self.parts[part] = b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(part))
         return ids
 
-    def _piece(self, piece: str) -> bytes:
-        text = self.normalizer.normalize_str(piece) if self.normalizer else piece
-        return b"".join(self._part(part) for part, _ in self.splitter.pre_tokenize_str(text))
+    def _normalized(self, pieces: list[str]) -> list[str]:
+        if not self.normalizer:
+            return pieces
+        joined = self.normalizer.normalize_str(_JOINT.join(pieces)).split(_JOINT)
+        # Pieces that hold the joint themselves come back as more than were sent.
+        return joined if len(joined) == len(pieces) else [self.normalizer.normalize_str(piece) for piece in pieces]
+
+    def _ids(self, piece: str) -> bytes:
+        return b"".join(self._part(part) for part, _ in self.splitter.pre_tokenize_str(piece))
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of every text with the end id behind them; a null text counts as empty."""
@@ -53,6 +63,14 @@ class TextEncoder:
             if len(known) > REMEMBERED:
                 known.clear()
         split = [_PIECE.findall(text or "") for text in texts]
-        for piece in set().union(*split).difference(self.pieces):
-            self.pieces[piece] = self._piece(piece)
+        new = list(set().union(*split).difference(self.pieces))
+        for first in range(0, len(new), _JOINED):
+            pieces = new[first : first + _JOINED]
+            self.pieces.update(zip(pieces, map(self._ids, self._normalized(pieces))))
         return [b"".join(map(self.pieces.__getitem__, own)) + self.end for own in split]
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_file: str, end_id: int) -> TextEncoder:
+    """The encoder of this Python worker, so that its next task starts with what it has met."""
+    return TextEncoder(tokenizer_file, end_id)
