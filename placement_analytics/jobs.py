@@ -11,7 +11,7 @@ shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -470,6 +470,27 @@ def dashboard_all_views(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.dashboard_all_views(_records(spark, base_dir))
 
 
+def dashboard_sorted_sections(
+    spark: SparkSession,
+    base_dir: str,
+    ros_filter: str = "all",
+    period: str = "7d",
+    sorts: Mapping[str, tuple[str | None, str]] | None = None,
+) -> DataFrame:
+    """Cluster tables, each cluster under its own sort key and direction."""
+    return dashboard.dashboard_sorted_sections(_records(spark, base_dir), ros_filter, period, sorts)
+
+
+def published_feed_dashboard(
+    spark: SparkSession, base_dir: str, as_of: Instant = None, output_path: str | None = None, document: str | None = None
+) -> DataFrame:
+    """Dashboard figures of the feed document just published, or of an existing ``document``, read back from the file."""
+    if document is None:
+        document = output_path or f"{job_dir(spark, 'published_feed_dashboard', base_dir)}/data.json"
+        publish.publish_dashboard_feed(spark, read_report_tables(spark, base_dir), document, _now(as_of))
+    return publish.published_dashboard(spark, document)
+
+
 # Loading, merging and streaming delivery facts.
 
 

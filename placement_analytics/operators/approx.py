@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placement_analytics import config
-from placement_analytics.operators.delivery import line_item_performance
+from placement_analytics.operators.delivery import live_delivery
 from placement_analytics.sources.tables import ReportTables
 
 # Relative standard deviation of the distinct-count sketch.
@@ -39,7 +39,7 @@ def approx_ctr_quantiles(
 ) -> DataFrame:
     """Estimated 50th, 90th and 99th CTR percentiles of delivering live line items per cluster."""
     rows = (
-        line_item_performance(tables, None, "all", time_window, as_of)
+        live_delivery(tables, time_window, as_of)
         .filter(F.col("impressions") > 0)
         .select("site_id", "priority_cluster", "line_item_id", "ctr")
         .distinct()

@@ -217,6 +217,21 @@ def window_range(time_window: str) -> tuple[int, int]:
     return (0, config.WINDOW_DAYS[time_window] - 1)
 
 
+def live_delivery(
+    tables: ReportTables, time_window: str = "today", as_of: _dt.datetime | str | None = None
+) -> DataFrame:
+    """Every live row of all sites with its impressions, clicks and CTR in the window.
+
+    Without cluster shares, which need the rows a second time, so the facts and
+    the line items are each read once.
+    """
+    config.check_choice("time_window", time_window, config.TIME_WINDOWS)
+    rows = live_rows_with_totals(
+        tables, config.SITE_CODES, {"w": window_range(time_window)}, config.to_instant(as_of)
+    ).withColumnsRenamed({"impressions_w": "impressions", "clicks_w": "clicks"})
+    return rows.withColumn("ctr", ratio(F.col("clicks"), F.col("impressions")))
+
+
 def line_item_performance(
     tables: ReportTables,
     sites: Iterable[str] | None = None,

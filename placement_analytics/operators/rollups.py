@@ -18,7 +18,7 @@ from placement_analytics.functions.dates import instant
 from placement_analytics.functions.numbers import ratio, zero_if_null
 from placement_analytics.operators.delivery import (
     facts_by_day_offset,
-    line_item_performance,
+    live_delivery,
     live_rows_with_totals,
     site_today,
     window_range,
@@ -38,7 +38,7 @@ def campaign_delivery_rollup(
     tables: ReportTables, time_window: str = "today", as_of: _dt.datetime | str | None = None
 ) -> DataFrame:
     """Per site and campaign: distinct live line items and their window delivery."""
-    rows = line_item_performance(tables, None, "all", time_window, as_of)
+    rows = live_delivery(tables, time_window, as_of)
     flagged = _first_per(rows, ["site_id", "campaign_id", "line_item_id"], "line_item_id")
     return (
         flagged.groupBy("site_id", "campaign_id")
@@ -55,7 +55,7 @@ def advertiser_delivery_rollup(
     tables: ReportTables, time_window: str = "today", as_of: _dt.datetime | str | None = None
 ) -> DataFrame:
     """Per site and owner (null and 0 are separate groups): campaigns, line items, delivery."""
-    rows = line_item_performance(tables, None, "all", time_window, as_of)
+    rows = live_delivery(tables, time_window, as_of)
     flagged = _first_per(rows, ["site_id", "owner", "line_item_id"], "campaign_id")
     return (
         flagged.groupBy("site_id", "owner")
@@ -129,7 +129,7 @@ def top_line_items_global(
     those, so a single task ever sees at most k rows per partition.
     """
     config.check_positive("k", k)
-    rows = line_item_performance(tables, None, "all", time_window, as_of).select(
+    rows = live_delivery(tables, time_window, as_of).select(
         "site_id", "line_item_id", "impressions", "clicks"
     ).distinct()
     order = [F.col("impressions").desc(), F.col("line_item_id").asc(), F.col("site_id").asc()]
@@ -199,7 +199,7 @@ def cluster_concentration(
     rows come from a per-cluster group limit, so no cluster's rows are ever
     gathered whole.
     """
-    rows = line_item_performance(tables, None, "all", time_window, as_of).select(
+    rows = live_delivery(tables, time_window, as_of).select(
         "site_id", "priority_cluster", "line_item_id", "impressions"
     )
     keys = ["site_id", "priority_cluster"]
@@ -267,7 +267,7 @@ def export_cap_overflow(
     so only the kept rows are ranked (with a group limit).
     """
     config.check_positive("cap", cap)
-    rows = line_item_performance(tables, None, "all", "today", as_of).select(
+    rows = live_delivery(tables, "today", as_of).select(
         "site_id", "priority_cluster", "line_item_id", "impressions"
     )
     keys = ["site_id", "priority_cluster"]

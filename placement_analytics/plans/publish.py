@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from placement_analytics import config
 from placement_analytics.functions.dates import utc_iso
-from placement_analytics.operators.feed import feed_export_records, multi_period_feed
+from placement_analytics.operators.dashboard import dashboard_all_views
+from placement_analytics.operators.feed import feed_export_records, feed_load, feed_snapshot_quarantine, multi_period_feed
 from placement_analytics.operators.inventory import cluster_rank
 from placement_analytics.operators.report import site_order
 from placement_analytics.sources import storage
@@ -110,6 +111,17 @@ def read_feed_document(spark: SparkSession, path: str, snapshot_id: int = 0) ->
     )
 
 
+def published_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    """All 63 dashboard views of the feed document at ``path``; an unreadable document is an error."""
+    document = read_feed_document(spark, path)
+    if document.isEmpty():
+        raise ValueError(f"{path} holds no feed document")
+    fault = feed_snapshot_quarantine(document).first()
+    if fault:
+        raise ValueError(f"{path} is not a feed document: {fault['reason']}")
+    return dashboard_all_views(feed_load(document), snapshots=document).drop("snapshot_id")
+
+
 def read_feed_lines(spark: SparkSession, path: str, dashboard: bool = True) -> DataFrame:
     """Feed records written as JSON Lines (the export's format), read with the declared record schema."""
     return spark.read.schema(DASHBOARD_RECORD if dashboard else EXPORT_RECORD).json(path)

@@ -6,7 +6,7 @@ import pytest
 
 from placement_analytics.operators import dashboard
 from placement_analytics.operators.feed import feed_load
-from placement_analytics.plans.publish import publish_dashboard_feed, read_feed_document
+from placement_analytics.plans.publish import publish_dashboard_feed, published_dashboard, read_feed_document
 from tests.golden import AS_OF, golden_tables
 
 
@@ -72,3 +72,44 @@ def test_null_sort_keys_come_first_in_both_directions(records, direction):
     ordered = [r.li for r in sorted(rows, key=lambda r: r.position)]
     assert ordered[0] == 103
     assert ordered[1:] == ([102, 101] if direction == "asc" else [101, 102])
+
+
+def test_each_cluster_keeps_its_own_sort(records):
+    sorts = {"PRIORIDAD_0": ("end", "asc"), "PRIORIDAD_PRINCIPAL": ("ctr", "asc"), "PRIORIDAD_MEDIA": ("owner", "desc")}
+    listing = dashboard.dashboard_sorted_sections(records, "all", "td", sorts)
+    rows = {tuple(r[c] for c in listing.columns if c != "section") for r in listing.collect()}
+    expected = set()
+    for cluster in ("PRIORIDAD_0", "PRIORIDAD_PRINCIPAL", "PRIORIDAD_ALTA", "PRIORIDAD_MEDIA"):
+        alone = dashboard.cluster_listing(records, "all", "td", *sorts.get(cluster, ()))
+        expected |= {tuple(r) for r in alone.where(alone.c == cluster).collect()}
+    assert rows == expected
+    assert {(r.c, r.section) for r in listing.collect()} <= {("PRIORIDAD_0", 1), ("PRIORIDAD_PRINCIPAL", 2), ("PRIORIDAD_ALTA", 3), ("PRIORIDAD_MEDIA", 4)}
+
+
+@pytest.mark.parametrize("sorts", [{"PRIORIDAD_9": ("ctr", "asc")}, {"PRIORIDAD_0": ("name", "asc")}, {"PRIORIDAD_0": (None, "up")}])
+def test_unknown_sorts_are_errors(records, sorts):
+    with pytest.raises(ValueError):
+        dashboard.dashboard_sorted_sections(records, "all", "td", sorts)
+
+
+def test_dashboard_of_a_published_document(spark, records, tmp_path):
+    target = str(tmp_path / "data.json")
+    publish_dashboard_feed(spark, golden_tables(spark), target, AS_OF)
+    views = {(r.site, r.ros_filter, r.period): r for r in published_dashboard(spark, target).collect()}
+    assert len(views) == 63
+    today = views["MLA", "all", "td"]
+    assert (today.impressions, today.clicks, today.line_items, today.campaigns, today.ros_pct) == (1090, 51, 6, 2, 50)
+
+
+def test_dashboard_documents_without_records_and_unreadable_ones(spark, tmp_path):
+    def written(text):
+        path = tmp_path / f"{abs(hash(text))}.json"
+        path.write_text(text)
+        return str(path)
+
+    for empty in ("[]", '{"data": []}'):
+        rows = published_dashboard(spark, written(empty)).collect()
+        assert len(rows) == 63 and {(r.impressions, r.line_items, r.ctr) for r in rows} == {(0, 0, None)}
+    for bad in ("", "{", '{"data": 1}', "7"):
+        with pytest.raises(ValueError):
+            published_dashboard(spark, written(bad))

@@ -1,10 +1,11 @@
 """Physical plans: filters reach the scan, no Python runs, and the fact table is read once."""
 
 import os
+import re
 
 import pytest
 
-from placement_analytics.operators import report
+from placement_analytics.operators import approx, report, rollups
 from placement_analytics.sources.tables import read_report_tables
 from tests.conftest import data_root
 
@@ -45,8 +46,6 @@ def test_zone_table_is_broadcast(tables):
 
 
 def test_fact_scan_reads_only_the_columns_it_needs(tables):
-    import re
-
     plan = plan_text(report.governance_report(tables, "MLA", as_of=AS_OF))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     fact = [s for s in schemas if "prints_qty" in s]
@@ -73,3 +72,21 @@ def test_day_partitioned_facts_are_pruned_by_partition(spark, tables, scratch):
     plan = plan_text(report.governance_report(partitioned, "MLA", as_of=AS_OF))
     filters = [line for line in plan.split("\n") if "PartitionFilters: [" in line and "event_local_dt" in line]
     assert filters and "2025-05-07" in filters[0] and "2025-05-09" in filters[0]
+
+
+@pytest.mark.parametrize(
+    "rollup",
+    [
+        rollups.campaign_delivery_rollup,
+        rollups.advertiser_delivery_rollup,
+        rollups.top_line_items_global,
+        rollups.owner_concentration,
+        approx.approx_ctr_quantiles,
+    ],
+)
+def test_live_delivery_is_read_once(tables, rollup):
+    scans = re.findall(r"FileScan parquet .*", plan_text(rollup(tables, as_of=AS_OF)))
+    # This one joins its own totals back, which plans the reading twice.
+    branches = 2 if rollup is rollups.owner_concentration else 1
+    assert sum("prints_qty" in scan for scan in scans) == branches
+    assert sum("/line_item.parquet" in scan for scan in scans) == branches
