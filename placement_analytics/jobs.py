@@ -24,6 +24,7 @@ from placement_analytics.operators import (
     delivery,
     feed,
     inventory,
+    pacing,
     quality,
     report,
     rollups,
@@ -304,6 +305,19 @@ def late_arrivals(spark: SparkSession, base_dir: str, grace_days: int = 1) -> Da
     return quality.late_arrivals(read_table(spark, base_dir, "metrics_daily"), grace_days)
 
 
+def site_zone_change_audit(spark: SparkSession, base_dir: str, as_of: Instant = None) -> DataFrame:
+    """Line items on two sites with different local days, and facts dated ahead of the later site."""
+    return quality.site_zone_change_audit(
+        read_table(spark, base_dir, "metrics_daily"), read_table(spark, base_dir, "site_timezone"), _now(as_of)
+    )
+
+
+def pacing_against_flight(spark: SparkSession, base_dir: str, as_of: Instant = None) -> DataFrame:
+    """Share of each running flight elapsed against its share of planned impressions delivered."""
+    tables = (read_table(spark, base_dir, name) for name in ("line_item", "budget", "metrics_daily", "site_timezone"))
+    return pacing.pacing_against_flight(*tables, _now(as_of))
+
+
 def site_mismatch_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivery on a site none of the line item's campaigns belongs to."""
     return quality.site_mismatch_delivery(

@@ -8,12 +8,15 @@ any shuffle.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placement_analytics import config
 from placement_analytics.functions.dates import local_date, utc_date
 from placement_analytics.functions.json import json_class
+from placement_analytics.operators.delivery import site_today
 
 JSON_COLUMNS = {
     "campaign": ("tags", "goal"),
@@ -276,3 +279,45 @@ def unknown_site_values(campaign: DataFrame, metrics: DataFrame, site_timezone:
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+def site_zone_change_audit(
+    metrics: DataFrame, site_timezone: DataFrame, as_of: _dt.datetime | str | None = None
+) -> DataFrame:
+    """Line items delivering on two sites whose local today differs, with facts dated ahead of the later site.
+
+    ``suspect_rows`` are the facts that the site still on the earlier date
+    already holds for the other site's today, as when booked in the wrong zone.
+    """
+    today = F.broadcast(site_today(site_timezone, config.SITE_CODES, config.to_instant(as_of)))
+    days_ahead = F.datediff(F.col("event_local_dt"), F.col("today"))
+    # Zones span 26 hours, so the dates of two sites are at most two days apart.
+    ahead = [
+        F.struct(
+            F.count_if(days_ahead == days).alias("rows"),
+            F.coalesce(F.sum(F.when(days_ahead == days, F.col("prints_qty"))), F.lit(0)).alias("prints"),
+        )
+        for days in (1, 2)
+    ]
+    per_site = (
+        metrics.select("line_item_id", F.col("sit_site_id").alias("site_id"), "event_local_dt", "prints_qty")
+        .join(today, "site_id")
+        .groupBy("line_item_id", "site_id", "today")
+        .agg(F.array(*ahead).alias("ahead"))
+    )
+    # No more than seven sites per line item.
+    per_item = per_site.groupBy("line_item_id").agg(F.collect_list(F.struct("site_id", "today", "ahead")).alias("sites"))
+    pairs = per_item.select("line_item_id", "sites", F.explode("sites").alias("behind")).select(
+        "line_item_id", "behind", F.explode("sites").alias("other")
+    )
+    days = F.datediff(F.col("other.today"), F.col("behind.today"))
+    suspect = F.get(F.col("behind.ahead"), days - 1)
+    return pairs.filter(days > 0).select(
+        "line_item_id",
+        F.col("behind.site_id").alias("behind_site"),
+        F.col("other.site_id").alias("ahead_site"),
+        F.col("behind.today").alias("behind_today"),
+        F.col("other.today").alias("ahead_today"),
+        suspect["rows"].alias("suspect_rows"),
+        suspect["prints"].alias("suspect_impressions"),
+    )

@@ -64,6 +64,17 @@ SITE_TIMEZONE = T.StructType(
     ]
 )
 
+BUDGET = T.StructType(
+    [
+        T.StructField("budget_id", T.LongType()),
+        T.StructField("line_item_id", T.LongType()),
+        T.StructField("planned_prints_qty", T.LongType()),
+        T.StructField("start_date", T.TimestampType()),
+        T.StructField("end_date", T.TimestampType()),
+        T.StructField("updated_at", T.TimestampType()),
+    ]
+)
+
 FEED_SNAPSHOT = T.StructType(
     [
         T.StructField("snapshot_id", T.LongType()),
@@ -73,6 +84,7 @@ FEED_SNAPSHOT = T.StructType(
 )
 
 TABLE_SCHEMAS = {
+    "budget": BUDGET,
     "campaign": CAMPAIGN,
     "line_item": LINE_ITEM,
     "metrics_daily": METRICS_DAILY,
