@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 
 from placement_analytics.llm import domain, languages, licences, mixing, packing, quality, simhash, tokenfiles
 from placement_analytics.llm.graph import star_links
+from placement_analytics.llm.tokens import TextEncoder
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, lang string, source string, copies int, size string"
@@ -68,6 +69,21 @@ def test_pieces_restore_every_document(documents, nothing):
         packing.pack(documents, path, longest=1000)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_with_odd_characters_encode_as_a_whole(name):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(TOKENIZERS, name)
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    texts = ["a\0b \0 c\0", "\0", " \0\0", "e\u0301 \u0301x\n\n  y", "", None, "<|endoftext|> It's 10%", "\u3000Ünï\u00a0code  "]
+    expected = [whole.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
+    encoder = TextEncoder(path, 2)
+    # The second time everything is remembered.
+    for _ in range(2):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
+
+
 def test_token_files_round_trip(spark, documents, nothing, scratch):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     tokenfiles.write(documents, path, f"{scratch}/a")
