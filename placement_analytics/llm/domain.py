@@ -27,6 +27,8 @@ SLOTS = 1 << 19
 SMOOTHING = 4.0
 ALPHABET = 256
 _START = "\x02"
+# Letters scored at a time; each takes about 100 bytes meanwhile.
+SLICE_CHARS = 1_000_000
 
 
 def _slots(texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
@@ -58,7 +60,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """This task's counts by slot, over all its texts and over those of the target domain."""
     counts = np.zeros((2, SLOTS), np.int64)
     for batch in batches:
-        for part, texts in slices(batch, 0):
+        for part, texts in slices(batch, 0, SLICE_CHARS):
             target = np.array(part.column(1).to_pylist(), bool)
             for row, chosen in enumerate(([t for t, k in zip(texts, target) if not k], [t for t, k in zip(texts, target) if k])):
                 if chosen:
@@ -73,7 +75,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _loss_batches(batches: Iterator[pa.RecordBatch], models: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Mean loss per letter of every text under both models."""
     for batch in batches:
-        for part, texts in slices(batch, 1):
+        for part, texts in slices(batch, 1, SLICE_CHARS):
             grams, histories, sizes = _slots(texts)
             means = []
             for counts in models:

@@ -30,13 +30,13 @@ def piece_lengths(tokens: int, longest: int = MAX_TOKENS) -> list[int]:
     return [longest] * whole + [1 << i for i in reversed(range(longest.bit_length())) if rest >> i & 1]
 
 
-def slices(batch: pa.RecordBatch, column: int) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+def slices(batch: pa.RecordBatch, column: int, most_chars: int = _SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
     """Parts of a batch with their texts, a bounded number of characters or a single row each."""
     first, texts, chars = 0, [], 0
     for i, cell in enumerate(batch.column(column)):
         texts.append(cell.as_py())
         chars += len(texts[-1] or "")
-        if chars > _SLICE_CHARS:
+        if chars > most_chars:
             yield batch.slice(first, len(texts)), texts
             first, texts, chars = i + 1, [], 0
     if texts:
