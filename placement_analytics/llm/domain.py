@@ -5,88 +5,120 @@ vocabulary, are counted in one pass: one over the texts of the target domain,
 one over the whole corpus as background. A text's score is the mean difference
 of their losses per letter; the lower, the closer the text is to the target.
 
-Letter n-grams fall into a fixed number of slots, so both models have a fixed
-size however large the corpus, and every text adds to the counts.
+Every n-gram is counted under its own key, so the models are tables that grow
+with the corpus. Texts are handled in blocks: a block lists the n-grams it holds
+once each, and gets back their losses, not the whole models.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placement_analytics.llm.packing import slices
+from placement_analytics.llm.workspace import Workspace
 
 ORDER = 4
-SLOTS = 1 << 19
 # Weight of the next shorter history, in occurrences of the longer one.
 SMOOTHING = 4.0
 ALPHABET = 256
 _START = "\x02"
-# Letters scored at a time; each takes about 100 bytes meanwhile.
-SLICE_CHARS = 1_000_000
+# Bits of a letter's code point; the three letters of the longest history fill a long.
+_BITS = 21
+# Letters in a block; each takes about 60 bytes while it is handled.
+BLOCK_CHARS = 3_000_000
+_COUNTED = "block long, number int, history long, letter int, everything long, target long, texts binary"
 
 
-def _slots(texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-    """For every letter of the texts the slots of the n-grams that end at it and of what precedes it in them.
+def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The number of the n-gram that ends at every letter, each n-gram's history and last letter, and the letters per text.
 
-    Also returns the number of letters per text. Every text starts with marks,
-    so no n-gram reaches from one text into another.
+    N-grams are numbered as they first occur. Every text starts with marks, so
+    none reaches from one text into another.
     """
-    marked = [_START * ORDER + (t or "").lower() for t in texts]
-    codes = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    before = ORDER - 1
+    marked = [_START * before + (t or "").lower() for t in texts]
+    codes = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
     sizes = np.fromiter(map(len, marked), np.int64, len(marked))
     letters = np.ones(len(codes), bool)
-    letters[((np.cumsum(sizes) - sizes)[:, None] + np.arange(ORDER)).ravel()] = False
-    at = np.flatnonzero(letters)
+    letters[((np.cumsum(sizes) - sizes)[:, None] + np.arange(before)).ravel()] = False
+    history = np.zeros(len(codes) - before, np.int64)
+    for i in range(before):
+        history = history << _BITS | codes[i : i - before]
+    of, histories = pd.factorize(history[letters[before:]])
+    numbers, pairs = pd.factorize(of << _BITS | codes[letters])
+    return numbers, histories[pairs >> _BITS], pairs & (1 << _BITS) - 1, sizes - before
 
-    def slot(value: np.ndarray, kind: int) -> np.ndarray:
-        mixed = (value + np.uint64(kind)) * np.uint64(0x9E3779B97F4A7C15)
-        return ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64) % SLOTS
 
-    value, grams, histories = np.zeros(len(codes), np.uint64), [], []
-    for n in range(1, ORDER + 1):
-        histories.append(slot(value[at - 1], 2 * n))
-        value = value * np.uint64(0x100000001B3) + np.concatenate([np.zeros(n - 1, np.uint64), codes[: len(codes) - n + 1]])
-        grams.append(slot(value[at], 2 * n + 1))
-    return grams, histories, sizes - ORDER
+def _packed(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """This task's counts by slot, over all its texts and over those of the target domain."""
-    counts = np.zeros((2, SLOTS), np.int64)
-    for batch in batches:
-        for part, texts in slices(batch, 0, SLICE_CHARS):
-            target = np.array(part.column(1).to_pylist(), bool)
-            for row, chosen in enumerate(([t for t, k in zip(texts, target) if not k], [t for t, k in zip(texts, target) if k])):
-                if chosen:
-                    grams, histories, _ = _slots(chosen)
-                    for slots in (*grams, *histories):
-                        counts[row] += np.bincount(slots, minlength=SLOTS)
-    counts[0] += counts[1]
-    used = np.flatnonzero(counts[0])
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])], names=["slot", "everything", "target"])
-
-
-def _loss_batches(batches: Iterator[pa.RecordBatch], models: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Mean loss per letter of every text under both models."""
+    """For every block a row per n-gram with its counts, over all texts and over those of the target domain, and one row with the texts."""
+    block = TaskContext.get().partitionId() << 32
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+    names = [column.split()[0] for column in _COUNTED.split(", ")]
     for batch in batches:
-        for part, texts in slices(batch, 1, SLICE_CHARS):
-            grams, histories, sizes = _slots(texts)
-            means = []
-            for counts in models:
-                chance = np.full(int(sizes.sum()), 1 / ALPHABET)
-                for gram, history in zip(grams, histories):
-                    chance = (np.minimum(counts[gram], counts[history]) + SMOOTHING * chance) / (counts[history] + SMOOTHING)
-                sums = np.concatenate([[0.0], np.cumsum(-np.log(chance))])
-                ends = np.cumsum(sizes)
-                means.append((sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1))
-            columns = [part.column(0), pa.array(sizes), pa.array(means[1]), pa.array(means[0])]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "letters", "target_loss", "background_loss"])
+        for part, texts in slices(batch, 1, BLOCK_CHARS):
+            numbers, histories, letters, sizes = _grams(texts)
+            chosen = np.repeat(part.column(2).to_numpy(zero_copy_only=False).astype(bool), sizes)
+            n = len(histories)
+            counts = [np.bincount(of, minlength=n) for of in (numbers, numbers[chosen])]
+            columns = [np.full(n, block), np.arange(n), histories, letters, *counts, pa.nulls(n, pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+            whole = [[block], *[[None]] * 5, [_packed(part.select([0, 1]))]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(whole, types)], names=names)
+            block += 1
+
+
+def _score_block(block: pa.Table, known: pa.Table) -> pa.Table:
+    """Mean loss per letter of every text of a block under both models, from the losses of its n-grams."""
+    out = []
+    for packed in block["texts"].to_pylist():
+        rows = pa.ipc.open_stream(packed).read_all()
+        numbers, histories, _, sizes = _grams(rows.column(1).to_pylist())
+        ends, means = np.cumsum(sizes), []
+        for model in ("target_loss", "background_loss"):
+            losses = np.zeros(len(histories))
+            losses[known["number"].to_numpy()] = known[model].to_numpy()
+            sums = np.concatenate([[0.0], np.cumsum(losses[numbers])])
+            means.append((sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1))
+        out.append(pa.table([rows.column(0), pa.array(sizes), *map(pa.array, means)], names=["doc_id", "letters", "target_loss", "background_loss"]))
+    return pa.concat_tables(out)
+
+
+def _losses(counts: DataFrame) -> DataFrame:
+    """``history``, ``letter`` and the loss of the letter after that history under both models.
+
+    ``counts`` has one row per n-gram of the full order. Those of shorter ones are
+    sums of them, as every letter ends one n-gram of each order.
+    """
+    size = counts.agg(F.sum("everything").alias("everything"), F.sum("target").alias("target")).first()
+    scale = {"everything": (size["target"] or 0) / (size["everything"] or 1), "target": 1.0}
+    chances = None
+    for n in range(1, ORDER + 1):
+        history = F.col("history").bitwiseAND(F.lit((1 << _BITS * (n - 1)) - 1).cast("long"))
+        level = counts.groupBy(history.alias("history"), "letter").agg(*(F.sum(c).alias(c) for c in scale)) if n < ORDER else counts
+        level = level.withColumns({f"{c}_before": F.sum(c).over(Window.partitionBy("history")) for c in scale})
+        if chances is None:
+            level = level.withColumns({f"{c}_shorter": F.lit(1 / ALPHABET) for c in scale})
+        else:
+            shorter = chances.select(F.col("history").alias("end"), F.col("letter").alias("last"), *(F.col(c).alias(f"{c}_shorter") for c in scale))
+            end = F.col("history").bitwiseAND(F.lit((1 << _BITS * (n - 2)) - 1).cast("long"))
+            level = level.join(shorter, (end == F.col("end")) & (F.col("letter") == F.col("last")))
+        chance = {c: (F.col(c) * by + SMOOTHING * F.col(f"{c}_shorter")) / (F.col(f"{c}_before") * by + SMOOTHING) for c, by in scale.items()}
+        chances = level.select("history", "letter", *(of.alias(c) for c, of in chance.items()))
+    return chances.select("history", "letter", (-F.ln("target")).alias("target_loss"), (-F.ln("everything")).alias("background_loss"))
 
 
 def score(documents: DataFrame, target: DataFrame) -> DataFrame:
@@ -100,16 +132,16 @@ def score(documents: DataFrame, target: DataFrame) -> DataFrame:
     and empty texts score 0, and so does every text when no document is in the
     target domain.
     """
+    workspace = Workspace(documents.sparkSession)
     ids = target.select(F.col("doc_id").cast("long").alias("of")).where("of is not null").distinct().withColumn("in_target", F.lit(True))
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    marked = rows.join(ids, F.col("doc_id") == F.col("of"), "left").select("text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
-    counted = marked.mapInArrow(_count_batches, "slot long, everything long, target long")
-    # At most one row per slot.
-    sums = counted.groupBy("slot").agg(F.sum("everything").alias("everything"), F.sum("target").alias("target")).toPandas()
-    models = np.zeros((2, SLOTS), np.float32)
-    for model, column in zip(models, ("everything", "target")):
-        model[sums["slot"]] = sums[column]
-    share = models[1].sum(dtype=float) / max(models[0].sum(dtype=float), 1.0)
-    models[0] *= share
-    losses = rows.mapInArrow(partial(_loss_batches, models=models), "doc_id long, letters long, target_loss double, background_loss double")
-    return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+    marked = rows.join(ids, F.col("doc_id") == F.col("of"), "left").select("doc_id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
+    counted = workspace.save(marked.mapInArrow(_count_batches, _COUNTED), "counted")
+    grams = counted.where("history is not null")
+    counts = grams.groupBy("history", "letter").agg(F.sum("everything").alias("everything"), F.sum("target").alias("target"))
+    losses = _losses(workspace.save(counts, "counts"))
+    known = grams.select("block", "number", "history", "letter").join(losses, ["history", "letter"]).select("block", "number", "target_loss", "background_loss")
+    blocks = counted.where("history is null").select("block", "texts")
+    # toDF gives the second side columns of its own, as both come from one table.
+    scored = blocks.groupBy("block").cogroup(known.toDF(*known.columns).groupBy("block")).applyInArrow(_score_block, "doc_id long, letters long, target_loss double, background_loss double")
+    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))

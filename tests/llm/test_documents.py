@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -230,3 +231,34 @@ def test_domain_scores_order_texts(spark, documents, nothing):
     assert scores[202] == scores[203] == 0
     assert {r.score for r in domain.score(documents, nothing).collect()} == {0.0}
     assert domain.score(nothing, target).count() == 0
+
+
+def plain_losses(texts, counted, scale):
+    """Mean loss per letter of every text under a model counted in dictionaries over some of them."""
+    grams, histories = Counter(), Counter()
+    spots = {i: [[("\x02" * 3 + text)[at + 3 - n : at + 4] for n in range(4)] for at in range(len(text))] for i, text in texts.items()}
+    for i in counted:
+        for ends in spots[i]:
+            grams.update(ends)
+            histories.update((len(end), end[:-1]) for end in ends)
+    means = {}
+    for i, own in spots.items():
+        loss = 0
+        for ends in own:
+            chance = 1 / 256
+            for end in ends:
+                chance = (grams[end] * scale + 4 * chance) / (histories[len(end), end[:-1]] * scale + 4)
+            loss -= np.log(chance)
+        means[i] = loss / len(own)
+    return means
+
+
+def test_domain_losses_keep_all_letter_sequences_apart(spark):
+    # Made-up texts of random letters out of thousands, so that nearly every sequence is a new one.
+    chosen = random.Random(5)
+    texts = {i: "".join(chr(0x4E00 + chosen.randrange(9000)) for _ in range(2000)) for i in range(60)}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    target = range(20)
+    found = {r.doc_id: r for r in domain.score(frame, frame.where("doc_id < 20")).collect()}
+    assert {i: r.target_loss for i, r in found.items()} == pytest.approx(plain_losses(texts, target, 1))
+    assert {i: r.background_loss for i, r in found.items()} == pytest.approx(plain_losses(texts, texts, 1 / 3))
