@@ -2,10 +2,12 @@
 
 Every notice is a template: a run of words, some of which must stand exactly as
 they are (its key phrase). Document frequencies over the whole corpus tell
-which words of a template are rare. Only those are looked up in the texts; each
-occurrence points to where the template would have to start, occurrences that
-agree on the start are brought together, and the key phrase is verified there.
-Everything runs as built-in Spark functions.
+which word of a key phrase is the rarest, and only that one is looked up in the
+texts. A text with the key phrase holds all its words, so the one looked up is
+also the rarest of them that this text holds, and no key phrase is missed. Each
+occurrence points to where the template would have to start; there the key
+phrase is verified and the template's words in place are counted. Everything
+runs as built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -43,9 +45,6 @@ NOTICES = (
     ("this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license", "mpl-2.0"),
 )
 
-# Rare words looked up per notice, and how many must agree on where it starts.
-NOTICE_ANCHORS = 3
-AGREEING_ANCHORS = 2
 # Score of a text that names a licence outside any notice.
 PHRASE_SCORE = 0.5
 
@@ -77,22 +76,20 @@ def _texts(values: tuple[str, ...] | list[str]) -> Column:
 
 
 def _postings(known: list[Template], frequency: dict[str, int]) -> dict[str, list[Column]]:
-    """Where each template's rarest words stand in it, by word."""
+    """Where the rarest word of each template's key phrase stands in the template, by word."""
     postings: dict[str, list[Column]] = {}
     for number, template in enumerate(known):
-        rarest = sorted(set(template.words), key=lambda w: (frequency.get(w, 0), w))[: 1 if template.phrase else NOTICE_ANCHORS]
-        for at, word in enumerate(template.words):
-            if word in rarest:
-                entry = F.struct(
-                    F.lit(number).alias("template"),
-                    F.lit(at).alias("at"),
-                    _texts(template.words).alias("words"),
-                    _texts(template.key).alias("key"),
-                    F.lit(template.key_at).alias("key_at"),
-                    F.lit(template.label).alias("label"),
-                    F.lit(template.phrase).alias("phrase"),
-                )
-                postings.setdefault(word, []).append(entry)
+        word = min(template.key, key=lambda w: (frequency.get(w, 0), w))
+        entry = F.struct(
+            F.lit(number).alias("template"),
+            F.lit(template.key_at + template.key.index(word)).alias("at"),
+            _texts(template.words).alias("words"),
+            _texts(template.key).alias("key"),
+            F.lit(template.key_at).alias("key_at"),
+            F.lit(template.label).alias("label"),
+            F.lit(template.phrase).alias("phrase"),
+        )
+        postings.setdefault(word, []).append(entry)
     return postings
 
 
@@ -110,12 +107,12 @@ def scan(documents: DataFrame) -> DataFrame:
     known = templates()
     workspace = Workspace(documents.sparkSession)
     rows = documents.select(F.col("doc_id"), _words(F.col("text")).alias("words"))
-    vocabulary = sorted({w for t in known for w in t.words})
+    vocabulary = sorted({w for t in known for w in t.key})
     blank = (F.element_at("words", 1) == "").cast("int")
     blanks = blank + ((F.size("words") > 1) & (F.element_at("words", -1) == "")).cast("int")
     counted = rows.select("doc_id", (F.size("words") - blanks).cast("long").alias("n_words"), F.array_intersect("words", _texts(vocabulary)).alias("held"))
     counted = workspace.save(counted, "counted")
-    # One number per template word, however large the corpus.
+    # One number per word of a key phrase, however large the corpus.
     frequency = {r["word"]: r["n"] for r in counted.select(F.explode("held").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
 
     postings = _postings(known, frequency)
@@ -128,9 +125,8 @@ def scan(documents: DataFrame) -> DataFrame:
     key_start = F.col("start") + F.col("found.key_at")
     verified = (key_start >= 0) & (F.slice("words", F.greatest(key_start, F.lit(0)) + 1, F.size("found.key")) == F.col("found.key"))
     in_place = F.filter(F.col("found.words"), lambda w, i: F.get(F.col("words"), F.col("start") + i).eqNullSafe(w))
-    hits = hits.where(verified).select("doc_id", (F.col("start") - blank).alias("start"), "found.template", "found.at", "found.label", "found.phrase", (F.size(in_place) / F.size("found.words")).alias("share"))
-    places = hits.groupBy("doc_id", "template", "start", "label", "phrase").agg(F.size(F.collect_set("at")).alias("agreeing"), F.max("share").alias("share"))
-    places = places.where(F.col("phrase") | (F.col("agreeing") >= AGREEING_ANCHORS))
+    hits = hits.where(verified).select("doc_id", (F.col("start") - blank).alias("start"), "found.template", "found.label", "found.phrase", (F.size(in_place) / F.size("found.words")).alias("share"))
+    places = hits.groupBy("doc_id", "template", "start", "label", "phrase").agg(F.max("share").alias("share"))
 
     base = F.when(F.col("phrase"), F.col("start")).cast("long")
     per_text = places.groupBy(F.col("doc_id").alias("of")).agg(

@@ -212,6 +212,17 @@ def test_licences_named_in_texts(spark):
     assert licences.scan(frame.limit(0)).count() == 0
 
 
+def test_every_key_phrase_of_a_notice_counts(spark):
+    # Made-up notices: key phrases within other words than the usual ones, then every notice's key phrase on its own.
+    texts = ["Permission is hereby granted, free of charge, to everyone", "Released under the Mozilla Public License 2.0", "the public Mozilla license"]
+    texts += [key for _, key, _ in licences.NOTICES]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in licences.scan(frame).collect()}
+    assert [(found[i].labels, found[i].score) for i in range(3)] == [("mit", 8 / 16), ("mpl-2.0", 4 / 17), ("", 0)]
+    for i, (_, _, label) in enumerate(licences.NOTICES, 3):
+        assert label in found[i].labels.split(",") and found[i].score > 0
+
+
 def test_quality_of_unseen_texts(spark):
     texts = [(i, prose(NORTH, 50 + i, i) if i % 2 else prose(NORTH, 50 + i, i).upper().replace(" ", "!! "), i % 2) for i in range(300)]
     texts += [(1000, None, None), (1001, "", 1)]
