@@ -74,7 +74,7 @@ def _codebook(rows: np.ndarray, codes: int, random: np.random.Generator) -> np.n
     for _ in range(FITTING_ROUNDS):
         own = ((centres**2).sum(axis=1) - 2 * rows @ centres.T).argmin(axis=1)
         held = np.bincount(own, minlength=codes)
-        sums = np.stack([np.bincount(own, column, codes) for column in rows.T], axis=1)
+        sums = np.array([np.bincount(own, column, codes) for column in rows.T]).reshape(-1, codes).T
         centres = np.where(held[:, None] > 0, sums / np.maximum(held, 1)[:, None], centres)
     return centres
 
@@ -128,7 +128,7 @@ def _link_block(members: pa.Table, visitors: pa.Table, least_cosine: float) -> p
     return pa.table([pa.array(np.concatenate(parts)) for parts in found], names=names)
 
 
-def _found_links(classes: DataFrame, index: MultiIndex, least_cosine: float, workspace: Workspace) -> DataFrame:
+def _found_links(classes: DataFrame, index: MultiIndex, least_cosine: float, workspace: Workspace, suffix: str) -> DataFrame:
     """``a``, ``b``, ``links``: links between classes, and how many vectors each class links with."""
 
     @F.pandas_udf("array<int>")
@@ -139,11 +139,11 @@ def _found_links(classes: DataFrame, index: MultiIndex, least_cosine: float, wor
     def home(vectors: pd.Series) -> pd.Series:
         return pd.Series(index.cell(_unit(np.stack(vectors.to_numpy()).astype(float))) if len(vectors) else [], dtype="int32")
 
-    placed = workspace.save(classes.select("first", "copies", "embedding", home("embedding").alias("home"), visited("embedding").alias("cells")), "placed")
+    placed = workspace.save(classes.select("first", "copies", "embedding", home("embedding").alias("home"), visited("embedding").alias("cells")), f"placed{suffix}")
     # One row per cell of the grid, whose size is bounded: how many blocks its members and its visitors fill.
     members = placed.groupBy(F.col("home").alias("cell")).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("member_blocks"))
     guests = placed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("guest_blocks"))
-    blocks = F.broadcast(workspace.save(members.join(guests, "cell"), "blocks"))
+    blocks = F.broadcast(workspace.save(members.join(guests, "cell"), f"blocks{suffix}"))
 
     def some(of: str) -> Column:
         return F.pmod(F.xxhash64("first"), F.col(of))
@@ -166,9 +166,9 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float
     Returns ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (the smallest vec_id reachable over links) and ``kept``
     (whether that is its own). A vector that is null, zero or holds a null or
-    non-finite component links with nothing; vectors of a length other than the
-    most common one link only with equal ones. A repeated vec_id gives as many
-    rows.
+    non-finite component links with nothing. Vectors link only with those of the
+    same length, each length being searched by an index of its own. A repeated
+    vec_id gives as many rows.
     """
     workspace = Workspace(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
@@ -176,17 +176,17 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float
     rows = workspace.save(rows.withColumn("embedding", F.when(sound, F.col("embedding"))), "rows")
     classes = rows.where("embedding is not null").groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     classes = workspace.save(classes.where("first is not null"), "classes")
-    lengths = classes.groupBy(F.size("embedding").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
-    if lengths is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-
-    usual = classes.where(F.size("embedding") == lengths["dims"])
-    share = F.pmod(F.xxhash64("first"), F.lit(lengths["count"])) < SAMPLE_ROWS
-    sample = usual.where(share).select("first", "embedding").limit(2 * SAMPLE_ROWS).toPandas().sort_values("first")
-    if sample.empty:
-        sample = usual.select("first", "embedding").limit(SAMPLE_ROWS).toPandas()
-    index = fit(_unit(np.stack(sample["embedding"].to_numpy())), lengths["count"], least_cosine, recall)
-    found = workspace.save(_found_links(usual, index, least_cosine, workspace), "found")
+    found = vectors.sparkSession.createDataFrame([], "a long, b long, links long")
+    # One row per vector length; a vector alone in its length has no neighbours to search.
+    for length in classes.groupBy(F.size("embedding").alias("dims")).count().where("count > 1").orderBy("dims").collect():
+        alike = classes.where(F.size("embedding") == length["dims"])
+        share = F.pmod(F.xxhash64("first"), F.lit(length["count"])) < SAMPLE_ROWS
+        sample = alike.where(share).select("first", "embedding").limit(2 * SAMPLE_ROWS).toPandas().sort_values("first")
+        if sample.empty:
+            sample = alike.select("first", "embedding").limit(SAMPLE_ROWS).toPandas()
+        index = fit(_unit(np.stack(sample["embedding"].to_numpy())), length["count"], least_cosine, recall)
+        found = found.unionByName(_found_links(alike, index, least_cosine, workspace, f"-{length['dims']}"))
+    found = workspace.save(found, "found")
 
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("others"))
     roots = components(found.where("a <> b").select("a", "b"), workspace).withColumnRenamed("node", "of")

@@ -38,6 +38,12 @@ def test_links_equal_brute_force(table):
     assert embeddings.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_near_vectors_of_every_length_are_linked(spark):
+    rows = [(i, [1.0, i / 100, 0.0]) for i in range(4)] + [(i, [0.0, 1.0, i / 1000, 0.0, 0.0]) for i in range(10, 13)] + [(20, [2.0]), (21, [3.0]), (22, [-1.0]), (30, [1.0, 0.0])]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    assert found == {**{i: (3, 0) for i in range(4)}, **{i: (2, 10) for i in range(10, 13)}, 20: (1, 20), 21: (1, 20), 22: (0, 22), 30: (0, 30)}
+
+
 def test_best_matches_equal_brute_force(table):
     values = np.floor(1024 * vectors().astype(float)).astype(np.int64)
     found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in topk.search(table, table.where("vec_id % 50 = 0"), k=7).collect()}
