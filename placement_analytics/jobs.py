@@ -23,18 +23,23 @@ from placement_analytics.operators import (
     dashboard,
     delivery,
     feed,
+    flights,
+    forecast,
     inventory,
+    outages,
     pacing,
     quality,
     report,
+    restatement,
     rollups,
     timeline,
 )
 from placement_analytics.plans import audit_suite as audit_suite_plan
-from placement_analytics.plans import backfill, feed_tables, ingest, publish, summary_merge
-from placement_analytics.session import job_dir
+from placement_analytics.plans import backfill, campaign_history, distinct_items, feed_tables, ingest, publish, summary_merge
+from placement_analytics.session import fresh_dir, job_dir
 from placement_analytics.sources.tables import read_report_tables, read_table, table_path
 from placement_analytics.streaming import delivery_totals, feed_ingest
+from placement_analytics.streaming import silence as silence_alerts
 from placement_analytics.streaming.runner import FILES_PER_BATCH
 
 Instant = _dt.datetime | str | None
@@ -211,6 +216,87 @@ def report_snapshots(
     return backfill.backfill_report_snapshots(spark, tables, instants, _out(spark, output_dir, "report_snapshots", base_dir))
 
 
+def campaign_history_merge(
+    spark: SparkSession,
+    base_dir: str,
+    cut_points: Sequence[_dt.datetime | str] = (),
+    history_dir: str | None = None,
+    quarantine_dir: str | None = None,
+) -> DataFrame:
+    """Merge the campaign table into the history of campaign versions and return the history.
+
+    Each run adds what has changed since the one before, so run it whenever the
+    table is refreshed. ``cut_points`` split one run by ``updated_at``, for tables
+    too large to merge at once. Without ``history_dir`` the history is a new one.
+    """
+    if history_dir is None or quarantine_dir is None:
+        base = fresh_dir(spark, "campaign_history")
+        history_dir, quarantine_dir = history_dir or f"{base}/history", quarantine_dir or f"{base}/quarantine"
+    campaign = read_table(spark, base_dir, "campaign")
+    for part in campaign_history.split_by_update(campaign, timeline.check_instants(cut_points) if cut_points else []):
+        campaign_history.merge_campaigns(spark, part, history_dir, quarantine_dir)
+    return campaign_history.read_history(spark, history_dir)
+
+
+def report_restatement(spark: SparkSession, base_dir: str, instants: Sequence[_dt.datetime | str]) -> DataFrame:
+    """How far the seven-day figures reported at past instants have moved since."""
+    return restatement.report_restatement(read_report_tables(spark, base_dir), instants)
+
+
+def report_as_it_was(
+    spark: SparkSession, base_dir: str, instants: Sequence[_dt.datetime | str], history_dir: str | None = None
+) -> DataFrame:
+    """The seven-day report at past instants from the facts and campaign versions known then.
+
+    Without ``history_dir`` the versions are those that the campaign table still holds.
+    """
+    tables = read_report_tables(spark, base_dir)
+    versions = campaign_history.campaign_versions(tables.campaign) if history_dir is None else campaign_history.read_history(spark, history_dir)
+    return restatement.report_as_it_was(tables, versions, instants)
+
+
+# Flights and delivery over time.
+
+
+def peak_live_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most line items ever live at once in each site and cluster, and when."""
+    return flights.peak_live_items(read_table(spark, base_dir, "line_item"), read_table(spark, base_dir, "campaign"))
+
+
+def competing_flights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many flights of other line items each slider flight overlaps in its site and cluster."""
+    return flights.competing_flights(read_table(spark, base_dir, "line_item"), read_table(spark, base_dir, "campaign"))
+
+
+def delivery_gaps(spark: SparkSession, base_dir: str, as_of: Instant = None) -> DataFrame:
+    """Stretches of days on which a line item in flight stopped delivering."""
+    tables = (read_table(spark, base_dir, name) for name in ("line_item", "metrics_daily", "site_timezone"))
+    return outages.delivery_gaps(*tables, _now(as_of))
+
+
+def delivery_level_shifts(spark: SparkSession, base_dir: str, as_of: Instant = None) -> DataFrame:
+    """Days from which a line item's delivery settled at another level."""
+    tables = (read_table(spark, base_dir, name) for name in ("line_item", "metrics_daily", "site_timezone"))
+    return outages.delivery_level_shifts(*tables, _now(as_of))
+
+
+def delivery_forecast(spark: SparkSession, base_dir: str, as_of: Instant = None) -> DataFrame:
+    """Expected impressions of every live line item for each of the next seven local days."""
+    return forecast.delivery_forecast(read_report_tables(spark, base_dir), _now(as_of))
+
+
+def distinct_items_any_period(
+    spark: SparkSession, base_dir: str, periods: Sequence[tuple[_dt.date, _dt.date]], summary_dir: str | None = None
+) -> DataFrame:
+    """Number of different line items with facts per site and period, from stored daily summaries.
+
+    With ``summary_dir`` the facts are added to the summaries there; without it to new ones.
+    """
+    summary_dir = summary_dir or fresh_dir(spark, "distinct_items")
+    distinct_items.add_facts(spark, read_table(spark, base_dir, "metrics_daily"), summary_dir)
+    return distinct_items.distinct_items(spark, summary_dir, periods)
+
+
 # Audits.
 
 
@@ -573,6 +659,28 @@ def streaming_window_metrics(
     )
 
 
+def silent_item_alerts(
+    spark: SparkSession,
+    base_dir: str,
+    silence: _dt.timedelta = _dt.timedelta(hours=72),
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Alerts on live line items without newly loaded facts, raised while the facts stream in."""
+    base = output_dir or fresh_dir(spark, "silent_item_alerts")
+    return silence_alerts.silent_item_alerts(
+        spark,
+        table_path(base_dir, "metrics_daily"),
+        read_table(spark, base_dir, "line_item"),
+        read_table(spark, base_dir, "campaign"),
+        base,
+        checkpoint_dir or f"{base}/_checkpoint",
+        silence,
+        max_files_per_trigger,
+    )
+
+
 # Approximate summaries and anomalies.
 
 

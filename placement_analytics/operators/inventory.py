@@ -124,7 +124,12 @@ _ITEM_EXTRAS = {
     "li_name": lambda: F.col("name"),
     "start_date": lambda: F.col("start_date"),
 }
-_CAMPAIGN_EXTRAS = {"camp_name": lambda: F.col("name")}
+_CAMPAIGN_EXTRAS = {
+    "camp_name": lambda: F.col("name"),
+    # Present in the campaign history only.
+    "valid_from": lambda: F.col("valid_from"),
+    "valid_to": lambda: F.col("valid_to"),
+}
 
 
 def slider_line_items(

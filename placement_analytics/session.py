@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +59,8 @@ def job_dir(spark: SparkSession, name: str, base_dir: str | None = None) -> str:
     if base_dir is not None:
         parts.append(input_key(base_dir))
     return os.path.join(*parts)
+
+
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a job under the shared folder, for jobs that must not meet earlier output."""
+    return os.path.join(shared_dir(spark), "placement_analytics", name, uuid.uuid4().hex)
