@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placement_analytics.llm import domain, embeddings, languages, licences, mixing, packing, quality, simhash, tokenfiles, topk
+from placement_analytics.llm import domain, embeddings, languages, licences, mixing, neighbours, packing, quality, simhash, tokenfiles, topk
 from placement_analytics.llm.workspace import Workspace
 
 
@@ -58,6 +58,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return topk.search(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def neighbours_of_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors found for every twentieth embedding."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.search(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and duplicate group of every embedding."""
     return embeddings.near_duplicates(_table(spark, folder, "embeddings"), least_cosine=0.9)
