@@ -44,7 +44,8 @@ CHAIN_WORDS = 256
 STRETCH_WORDS = 30
 TRAINING_STEPS = 25
 LEARNING_RATE = 0.12
-_SLICE_CHARS = 8_000_000
+# Characters of text labelled at a time; each takes some tens of bytes of working memory.
+_SLICE_CHARS = 1_000_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 _START, _END = "\x02", "\x03"
@@ -213,7 +214,8 @@ def training_sample(documents: DataFrame, per_language: int = TRAINING_DOCUMENTS
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (fold(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD))
     chance = F.least(F.lit(1.0), per_language / F.col("labelled"))
     quotas = usable.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("labelled")).select("of", (chance * steps).alias("below"))
-    drawn = usable.join(quotas, F.col("lang") == F.col("of")).where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < F.col("below"))
+    # One row per language, so the texts stay where they are.
+    drawn = usable.join(F.broadcast(quotas), F.col("lang") == F.col("of")).where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < F.col("below"))
     room = F.greatest(F.length("text") - TRAINING_CHARS, F.lit(0)) + 1
     window = F.substring(F.col("text"), (F.pmod(F.xxhash64("doc_id", F.lit(1)), room) + 1).cast("int"), F.lit(TRAINING_CHARS))
     rows = drawn.select("lang", window.alias("text"), "doc_id").toPandas().sort_values(["doc_id", "text"])

@@ -2,72 +2,79 @@
 
 The tokenizers used here never let a token reach from a character that is not
 white space into white space behind it, so a text can be cut in front of white
-space and its pieces encoded one by one. Most pieces are common words. Each worker
-looks up what it has met before, at two levels: whole pieces, and the parts that
-the tokenizer itself splits them into, so a known word with a new mark behind it
-is not encoded again.
+space and its pieces encoded one by one. Most pieces are common words. A batch is
+cut and its equal pieces are found without making a Python string of each; only
+pieces that the worker has not met before go through the tokenizer.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
-# Unicode white space, as tokenizers know it.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
+# White space outside ASCII, in UTF-8. A text is not cut behind it, since the white space goes on.
+_WIDE_SPACE = ["\x85", "\xa0", "\u1680", *map(chr, range(0x2000, 0x200B)), "\u2028", "\u2029", "\u202f", "\u205f", "\u3000"]
+_WIDE_CODES = np.array([int.from_bytes(c.encode()) for c in _WIDE_SPACE])
 
-# Entries of each level that a worker remembers before it starts afresh; about 100 MB.
-REMEMBERED = 600_000
-# Pieces normalised in one call, with a character between them that no normaliser changes or joins to its neighbours.
-_JOINED = 1000
-_JOINT = "\0"
+# Pieces that a worker remembers before it starts afresh; about 50 MB.
+REMEMBERED = 300_000
+
+
+def _piece_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where pieces start in UTF-8 ``data``: at each text, and where white space follows something else."""
+    space = _SPACE[data]
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = space[1:] & ~space[:-1]
+    behind_wide = np.flatnonzero(starts[:-1])
+    behind_wide = behind_wide[data[behind_wide - 1] >= 0x80]
+    before = [data[np.maximum(behind_wide - n, 0)].astype(np.int64) for n in (1, 2, 3)]
+    two, three = before[0] | before[1] << 8, before[0] | before[1] << 8 | before[2] << 16
+    starts[behind_wide[np.isin(two, _WIDE_CODES) | np.isin(three, _WIDE_CODES)]] = False
+    starts[texts] = True
+    return np.flatnonzero(starts[:-1])
 
 
 class TextEncoder:
-    """Encodes texts into little-endian unsigned 32-bit token ids, without special tokens."""
+    """Encodes texts into little-endian unsigned 32-bit token ids as the tokenizer does by default, without special tokens around them."""
 
     def __init__(self, tokenizer_file: str, end_id: int) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.normalizer, self.splitter, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.end = np.array([end_id], "<u4").tobytes()
-        self.pieces: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            ids = self.parts[part] = b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(part))
-        return ids
-
-    def _normalized(self, pieces: list[str]) -> list[str]:
-        if not self.normalizer:
-            return pieces
-        joined = self.normalizer.normalize_str(_JOINT.join(pieces)).split(_JOINT)
-        # Pieces that hold the joint themselves come back as more than were sent.
-        return joined if len(joined) == len(pieces) else [self.normalizer.normalize_str(piece) for piece in pieces]
+        self.known: dict[bytes, bytes] = {}
 
-    def _ids(self, piece: str) -> bytes:
-        return b"".join(self._part(part) for part, _ in self.splitter.pre_tokenize_str(piece))
+    def _ids(self, pieces: list[bytes]) -> list[bytes]:
+        new = [piece for piece in pieces if piece not in self.known]
+        if new:
+            encoded = self.tokenizer.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known = {piece: self.known[piece] for piece in pieces if piece in self.known}
+            self.known.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(new, encoded))
+        return [self.known[piece] for piece in pieces]
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of every text with the end id behind them; a null text counts as empty."""
-        for known in (self.pieces, self.parts):
-            if len(known) > REMEMBERED:
-                known.clear()
-        split = [_PIECE.findall(text or "") for text in texts]
-        new = list(set().union(*split).difference(self.pieces))
-        for first in range(0, len(new), _JOINED):
-            pieces = new[first : first + _JOINED]
-            self.pieces.update(zip(pieces, map(self._ids, self._normalized(pieces))))
-        return [b"".join(map(self.pieces.__getitem__, own)) + self.end for own in split]
+        whole = pa.array([text or "" for text in texts], pa.string())
+        offsets = np.frombuffer(whole.buffers()[1], np.int32, len(whole) + 1) if len(whole) else np.zeros(1, np.int32)
+        if not offsets[-1]:
+            return [self.end] * len(whole)
+        data = np.frombuffer(whole.buffers()[2], np.uint8, offsets[-1])
+        starts = _piece_starts(data, offsets)
+        bounds = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+        pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, bounds, whole.buffers()[2]]).dictionary_encode()
+        ids = pa.array(self._ids(pieces.dictionary.to_pylist()), pa.binary()).take(pieces.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int32, len(ids) + 1)
+        # The ids of all pieces now stand one after another; a text has those from its first piece on.
+        cuts = ends[np.searchsorted(starts, offsets)].tolist()
+        joined = memoryview(ids.buffers()[2] or b"")
+        return [bytes(joined[a:b]) + self.end for a, b in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)

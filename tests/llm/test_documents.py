@@ -51,7 +51,6 @@ def reference_ids(name):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, name))
-    tokenizer.encode_special_tokens = True
     return {r[0]: tokenizer.encode(r[1] or "", add_special_tokens=False).ids + [2] for r in rows()}
 
 
@@ -76,8 +75,7 @@ def test_texts_with_odd_characters_encode_as_a_whole(name):
 
     path = os.path.join(TOKENIZERS, name)
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
-    texts = ["a\0b \0 c\0", "\0", " \0\0", "e\u0301 \u0301x\n\n  y", "", None, "<|endoftext|> It's 10%", "\u3000Ünï\u00a0code  "]
+    texts = ["a\0b \0 c\0", "\0", " \0\0", "e\u0301 \u0301x\n\n  y", "", None, "<|endoftext|> It's<|endoftext|>10%", "\u3000Ünï\u00a0code  "]
     expected = [whole.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
     encoder = TextEncoder(path, 2)
     # The second time everything is remembered.
