@@ -517,7 +517,7 @@ def period_view(
     sites = config.check_sites(sites)
     config.check_choice("ros_filter", ros_filter, config.ROS_FILTERS)
     config.check_choice("period", period, config.PERIODS)
-    return dashboard.period_view(_records(spark, base_dir), sites, ros_filter, period)
+    return dashboard.period_view(feed.feed_load(read_table(spark, base_dir, "feed_snapshot")), sites, ros_filter, period)
 
 
 def summary_kpis(spark: SparkSession, base_dir: str, ros_filter: str = "all", period: str = "7d") -> DataFrame:
@@ -646,7 +646,7 @@ def streaming_window_metrics(
     """Keep live line items' window delivery current as facts stream in."""
     config.check_choice("time_window", time_window, config.TIME_WINDOWS)
     as_of = _now(as_of)
-    base = _out(spark, output_dir, "streaming_item_day_totals", base_dir)
+    base = _out(spark, output_dir, "streaming_item_days", base_dir)
     return delivery_totals.streaming_window_metrics(
         spark,
         read_report_tables(spark, base_dir),

@@ -239,10 +239,13 @@ def feed_reconciliation(records: DataFrame, tables: ReportTables) -> DataFrame:
     """Each record's today impressions against the facts at its snapshot's fetch instant.
 
     A record's line item must be live for its site at that instant; its facts
-    are those of the site's local day at the instant. Only the record keys
-    drive the work: line items and facts are joined by key, never scanned per
-    instant.
+    are those of the site's local day at the instant. Line items and facts are
+    joined by key, never scanned per instant, and only the days around the
+    snapshots' fetch times are read.
     """
+    fetched = records.agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+    # A site's local day is at most a day off the one in UTC.
+    days = fetched.select(F.date_sub(utc_date(F.col("first")), 1), F.date_add(utc_date(F.col("last")), 1)).first()
     recs = records.filter(F.col("site").isNotNull() & F.col("li").isNotNull())
     keys = recs.select("snapshot_id", "fetched_at", "site", "li").distinct()
     zones = F.broadcast(
@@ -264,16 +267,9 @@ def feed_reconciliation(records: DataFrame, tables: ReportTables) -> DataFrame:
         .select("snapshot_id", "site", "li", "today")
         .distinct()
     )
-    day_keys = live.select("site", "li", "today").distinct()
     facts = (
-        tables.metrics_daily.select(
-            F.col("sit_site_id").alias("site"),
-            F.col("line_item_id").alias("li"),
-            F.col("event_local_dt").alias("today"),
-            "prints_qty",
-        )
-        .join(day_keys, ["site", "li", "today"], "left_semi")
-        .groupBy("site", "li", "today")
+        tables.metrics_daily.filter(F.col("event_local_dt").between(F.lit(days[0]), F.lit(days[1])) & F.col("sit_site_id").isin(*config.SITE_CODES))
+        .groupBy(F.col("sit_site_id").alias("site"), F.col("line_item_id").alias("li"), F.col("event_local_dt").alias("today"))
         .agg(F.sum("prints_qty").alias("_impr"))
     )
     computed = live.join(facts, ["site", "li", "today"], "left").select(

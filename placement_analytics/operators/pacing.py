@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placement_analytics import config
-from placement_analytics.functions.dates import instant, local_date, utc_day
+from placement_analytics.functions.dates import instant, local_date, utc_date, utc_day
 from placement_analytics.functions.numbers import ratio, zero_if_null
 
 
@@ -24,7 +24,8 @@ def pacing_against_flight(
     One row per line item and flight; ``pacing`` above 1 means over-delivery.
     Days count in the zone of the site that delivered. Facts are summed per
     line item, site and day before they meet the flights, so a line item with
-    many fact rows loads no single task.
+    many fact rows loads no single task. Facts from before the earliest running
+    flight are not read.
     """
     as_of = config.to_instant(as_of)
     now = instant(as_of)
@@ -36,9 +37,12 @@ def pacing_against_flight(
     )
     # At most one row per site.
     zones = F.broadcast(site_timezone.filter(F.col("site_id").isin(*config.SITE_CODES)).select("site_id", "tz"))
-    latest = utc_day(as_of) + _dt.timedelta(days=1)
+    slack = _dt.timedelta(days=1)
+    earliest = running.agg(utc_date(F.min("start_date"))).first()[0] or utc_day(as_of)
+    days = F.col("event_local_dt").between(F.lit(earliest - slack), F.lit(utc_day(as_of) + slack))
     daily = (
-        metrics.filter((F.col("event_local_dt") <= F.lit(latest)) & F.col("sit_site_id").isin(*config.SITE_CODES))
+        metrics.filter(days & F.col("sit_site_id").isin(*config.SITE_CODES))
+        .join(running.select("line_item_id").distinct(), "line_item_id", "left_semi")
         .groupBy("line_item_id", F.col("sit_site_id").alias("site_id"), "event_local_dt")
         .agg(F.sum("prints_qty").alias("prints"))
     )

@@ -56,19 +56,20 @@ def json_validity_audit(campaign: DataFrame, line_item: DataFrame) -> DataFrame:
 def duplicate_key_audit(campaign: DataFrame, line_item: DataFrame) -> DataFrame:
     """Keys occurring in more than one row, with their number of distinct versions.
 
-    Whole rows are first grouped (nulls equal), then versions are counted per
-    key: two aggregations, both with partial aggregation, whatever the skew.
+    Repeated keys are found from the key column alone; only their rows are then
+    compared as a whole (nulls equal).
     """
     parts = []
     for table_name, df, key in (
         ("campaign", campaign, "campaign_id"),
         ("line_item", line_item, "line_item_id"),
     ):
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        repeated = df.groupBy(F.col(key).alias("_key")).count().filter("count > 1")
+        rows = df.join(repeated, df[key].eqNullSafe(repeated["_key"]), "left_semi")
+        versions = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
         parts.append(
             versions.groupBy(F.col(key).alias("key_value"))
             .agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("versions"))
-            .filter(F.col("copies") > 1)
             .select(
                 F.lit(table_name).alias("table_name"),
                 "key_value",

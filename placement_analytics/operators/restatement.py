@@ -22,7 +22,7 @@ from placement_analytics.functions.numbers import ratio, zero_if_null
 from placement_analytics.operators.delivery import PERFORMANCE_COLUMNS, with_cluster_share
 from placement_analytics.operators.flights import slider_flights
 from placement_analytics.operators.inventory import cluster_of, eligible_campaigns, slider_line_items
-from placement_analytics.operators.timeline import check_instants
+from placement_analytics.operators.timeline import check_instants, entering_and_leaving, figures_at_instants, instant_array, live_positions
 from placement_analytics.sources.tables import ReportTables
 
 REPORT_DAYS = config.WINDOW_DAYS["last_7_days"]
@@ -30,10 +30,6 @@ REPORTED = ("reported_impressions", "reported_clicks")
 SETTLED = ("settled_impressions", "settled_clicks")
 
 
-def _array(instants: Sequence[_dt.datetime]) -> Column:
-    return F.array(*[instant(t) for t in instants])
-
-
 def _days_in_reports(site_timezone: DataFrame, instants: Sequence[_dt.datetime]) -> DataFrame:
     """Per site and local day, the first and last position of an instant whose report covers the day.
 
@@ -42,7 +38,7 @@ def _days_in_reports(site_timezone: DataFrame, instants: Sequence[_dt.datetime])
     today = local_date(F.col("t"), F.col("tz"))
     return (
         site_timezone.filter(F.col("site_id").isin(*config.SITE_CODES))
-        .select("site_id", "tz", F.posexplode(_array(instants)).alias("position", "t"))
+        .select("site_id", "tz", F.posexplode(instant_array(instants)).alias("position", "t"))
         .select("site_id", "position", F.explode(F.sequence(F.date_sub(today, REPORT_DAYS - 1), today)).alias("day"))
         .groupBy("site_id", "day")
         .agg(F.min("position").alias("first"), F.max("position").alias("last"))
@@ -62,7 +58,7 @@ def delivery_changes(metrics: DataFrame, site_timezone: DataFrame, instants: Seq
     )
     facts = facts.join(covered, (F.col("sit_site_id") == F.col("site_id")) & (F.col("event_local_dt") == F.col("day")))
     # Only the instants whose reports cover the day are compared with the load time.
-    own = F.slice(_array(instants), F.col("first") + 1, F.col("last") - F.col("first") + 1)
+    own = F.slice(instant_array(instants), F.col("first") + 1, F.col("last") - F.col("first") + 1)
     loaded = F.col("first") + F.size(F.filter(own, lambda t: t < F.col("loaded_at")))
     prints, clicks, none = zero_if_null(F.col("prints_qty")), zero_if_null(F.col("clicks_qty")), F.lit(0).cast("bigint")
 
@@ -89,25 +85,15 @@ def report_restatement(tables: ReportTables, instants: Sequence[_dt.datetime | s
     impressions moved; ``change`` is the relative move, null where nothing was reported.
     """
     instants = check_instants(instants)
-    requested, count = _array(instants), len(instants)
     sums = (*REPORTED, *SETTLED)
     cluster, item = ["site_id", "priority_cluster"], ["site_id", "priority_cluster", "line_item_id"]
 
-    begins = F.size(F.filter(requested, lambda t: t < F.col("start_date")))
-    ends = F.size(F.filter(requested, lambda t: t <= F.col("end_date")))
+    begins, ends = live_positions(instants)
     live = (
         slider_flights(tables.line_item, tables.campaign)
         .select(*item, begins.alias("begins"), ends.alias("ends"))
         .filter("begins < ends")
-        .select(
-            *item,
-            F.inline(
-                F.array(
-                    F.struct(F.col("begins").alias("position"), F.lit(1).alias("live")),
-                    F.struct(F.col("ends").alias("position"), F.lit(-1).alias("live")),
-                )
-            ),
-        )
+        .select(*item, entering_and_leaving("live"))
     )
     delivered = delivery_changes(tables.metrics_daily, tables.site_timezone, instants).join(
         live.select(*item).distinct(), ["site_id", "line_item_id"]
@@ -131,20 +117,8 @@ def report_restatement(tables: ReportTables, instants: Sequence[_dt.datetime | s
         .groupBy(*cluster, "position")
         .agg(*[F.sum(n).alias(n) for n in figures])
     )
-    # From here on there are at most sites x clusters x instants rows.
-    through = Window.partitionBy(*cluster).orderBy("position")
-    levels = steps.select(
-        *cluster,
-        "position",
-        F.lead("position", 1, count).over(through).alias("until"),
-        *[F.sum(n).over(through).cast("bigint").alias(n) for n in figures],
-    ).filter(f"line_items > 0 and position < {count}")
-    return levels.select(
-        F.explode(F.slice(requested, F.col("position") + 1, F.col("until") - F.col("position"))).alias("instant"),
-        *cluster,
-        *figures,
-        (ratio(F.col("settled_impressions"), F.col("reported_impressions")) - 1).alias("change"),
-    )
+    moved = ratio(F.col("settled_impressions"), F.col("reported_impressions")) - 1
+    return figures_at_instants(steps, cluster, list(figures), instants).filter("line_items > 0").withColumn("change", moved)
 
 
 def report_as_it_was(tables: ReportTables, campaign_versions: DataFrame, instants: Sequence[_dt.datetime | str]) -> DataFrame:
@@ -155,7 +129,7 @@ def report_as_it_was(tables: ReportTables, campaign_versions: DataFrame, instant
     taken as they stand.
     """
     instants = check_instants(instants)
-    requested, count = _array(instants), len(instants)
+    requested, count = instant_array(instants), len(instants)
     until = Window.partitionBy("site_id", "line_item_id").orderBy("position")
     sums = delivery_changes(tables.metrics_daily, tables.site_timezone, instants).select(
         "site_id",

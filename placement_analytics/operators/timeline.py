@@ -1,6 +1,8 @@
 """The live inventory and the export report at many instants in one plan.
 
-Instead of one job per instant, each line-item row is paired only with the
+Counts of live items follow from where flights begin and end in the list of
+instants, so they cost the same for one instant a day as for one an hour. The
+export needs its rows at every instant. Instead of one job per instant, each line-item row is paired only with the
 instants that fall inside its own flight (a filter over the small, fixed list
 of requested instants), so the work is one scan of each table however many
 instants are asked for, and no line item is ever paired with an instant at
@@ -13,7 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placement_analytics import config
@@ -81,18 +83,73 @@ def clusters_at_instants(
     )
 
 
+def instant_array(instants: Sequence[_dt.datetime]) -> Column:
+    return F.array(*[instant(t) for t in instants])
+
+
+def live_positions(instants: Sequence[_dt.datetime]) -> tuple[Column, Column]:
+    """Position of the first instant within a row's flight, and of the first one after it."""
+    requested = instant_array(instants)
+    return F.size(F.filter(requested, lambda t: t < F.col("start_date"))), F.size(F.filter(requested, lambda t: t <= F.col("end_date")))
+
+
+def entering_and_leaving(name: str) -> Column:
+    """Two changes of the count ``name``: up where a row ``begins``, down where it ``ends``."""
+    return F.inline(
+        F.array(
+            F.struct(F.col("begins").alias("position"), F.lit(1).alias(name)), F.struct(F.col("ends").alias("position"), F.lit(-1).alias(name))
+        )
+    )
+
+
+def figures_at_instants(changes: DataFrame, keys: Sequence[str], figures: Sequence[str], instants: Sequence[_dt.datetime]) -> DataFrame:
+    """Running totals of changes by position, one row per key and instant.
+
+    ``changes`` has one row per key and position, so no more than keys x instants.
+    """
+    through = Window.partitionBy(*keys).orderBy("position")
+    levels = changes.select(
+        *keys,
+        "position",
+        F.lead("position", 1, len(instants)).over(through).alias("until"),
+        *[F.sum(n).over(through).cast("bigint").alias(n) for n in figures],
+    ).filter(F.col("position") < len(instants))
+    held = F.slice(instant_array(instants), F.col("position") + 1, F.col("until") - F.col("position"))
+    return levels.select(F.explode(held).alias("instant"), *keys, *figures)
+
+
 def live_items_by_day(
     tables: ReportTables, instants: Sequence[_dt.datetime | str], sites: Iterable[str] | None = None
 ) -> DataFrame:
     """Live rows, line items, campaigns and ROS line items per instant, site and cluster."""
-    rows = clusters_at_instants(tables.line_item, tables.campaign, instants, sites)
-    return rows.groupBy("instant", "site_id", "priority_cluster").agg(
-        F.count(F.lit(1)).alias("live_rows"),
-        F.countDistinct("line_item_id").alias("live_line_items"),
-        F.countDistinct("campaign_id").alias("campaigns"),
-        F.countDistinct(F.when(F.col("is_ros"), F.col("line_item_id"))).alias("ros_line_items"),
+    instants = check_instants(instants)
+    begins, ends = live_positions(instants)
+    cluster = ["site_id", "priority_cluster"]
+    live = (
+        slider_line_items(tables.line_item, None, ("start_date",))
+        .withColumns({"begins": begins, "ends": ends})
+        .filter("begins < ends")
+        .join(eligible_campaigns(tables.campaign, config.check_sites(sites)), "campaign_id")
+        .withColumn("priority_cluster", cluster_of())
+        .select(*cluster, "line_item_id", "campaign_id", F.when(F.col("is_ros"), F.col("line_item_id")).alias("ros_line_item_id"), "begins", "ends")
     )
 
+    def changes(name: str, counted: str) -> DataFrame:
+        """Changes of the number of different values that are live."""
+        own = Window.partitionBy(*cluster, counted).orderBy("position")
+        at_once = live.filter(F.col(counted).isNotNull()).select(*cluster, counted, entering_and_leaving("rows"))
+        held = at_once.groupBy(*cluster, counted, "position").agg(F.sum("rows").alias("rows"))
+        held = held.withColumn("live", (F.sum("rows").over(own) > 0).cast("int"))
+        return held.select(*cluster, "position", (F.col("live") - F.lag("live", 1, 0).over(own)).alias(name))
+
+    parts = live.select(*cluster, entering_and_leaving("live_rows"))
+    counted = {"live_line_items": "line_item_id", "campaigns": "campaign_id", "ros_line_items": "ros_line_item_id"}
+    for name, column in counted.items():
+        parts = parts.unionByName(changes(name, column), allowMissingColumns=True)
+    figures = ["live_rows", *counted]
+    summed = parts.groupBy(*cluster, "position").agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in figures])
+    return figures_at_instants(summed, cluster, figures, instants).filter("live_rows > 0")
+
 
 SNAPSHOT_COLUMNS = (
     "instant",

@@ -2,15 +2,14 @@
 
 Instants are processed in batches; each batch is one plan over all its
 instants (see operators.timeline) and is written with dynamic partition
-overwrite under ``instant_key=<yyyyMMddTHHmmssZ>``. After a batch commits,
-one marker lists its instants as done, so a restart skips finished instants
-and redoes only the batch that was interrupted.
+overwrite under ``instant_key=<yyyyMMddTHHmmssZ>``. After each batch a record
+lists the instants done, so a run that was stopped goes on where it was. A run
+that completes clears the record: the next one reads the facts afresh.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 import json
 from collections.abc import Sequence
 
@@ -49,15 +48,6 @@ def instant_key_column(t: F.Column) -> F.Column:
     )
 
 
-def finished_instants(spark: SparkSession, done_dir: str) -> set[str]:
-    """Keys of every instant listed by a committed batch marker."""
-    done: set[str] = set()
-    for name in storage.list_names(spark, done_dir):
-        if name.endswith(".json"):
-            done.update(json.loads(storage.read_text(spark, f"{done_dir}/{name}")))
-    return done
-
-
 def backfill_report_snapshots(
     spark: SparkSession,
     tables: ReportTables,
@@ -68,8 +58,8 @@ def backfill_report_snapshots(
     """Write the export at each instant under that instant; return the rows of all of them."""
     instants = check_instants(instants)
     base = output_dir.rstrip("/")
-    done_dir = f"{base}/_done"
-    finished = finished_instants(spark, done_dir)
+    progress = f"{base}/_progress.json"
+    finished = set(json.loads(storage.read_text(spark, progress))) if storage.exists(spark, progress) else set()
     pending = [t for t in instants if instant_key(t) not in finished]
     for i in range(0, len(pending), batch_size):
         batch = pending[i : i + batch_size]
@@ -87,9 +77,9 @@ def backfill_report_snapshots(
             .parquet(f"{base}/data")
         )
         live.unpersist()
-        keys = [instant_key(t) for t in batch]
-        name = hashlib.sha1(",".join(keys).encode("utf-8")).hexdigest()[:16]
-        storage.write_text(spark, f"{done_dir}/{name}.json", json.dumps(keys))
+        finished.update(instant_key(t) for t in batch)
+        storage.write_text(spark, progress, json.dumps(sorted(finished)))
+    storage.write_text(spark, progress, json.dumps([]))
     keys = [instant_key(t) for t in instants]
     empty = reports_at_instants(tables, instants).limit(0).select(*SNAPSHOT_COLUMNS)
     if not storage.exists(spark, f"{base}/data"):

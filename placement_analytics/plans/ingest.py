@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placement_analytics import config
+from placement_analytics.sources import storage
 from placement_analytics.sources.schemas import METRICS_DAILY
 from placement_analytics.sources.tables import check_every_file, read_declared
 
@@ -34,8 +35,9 @@ def split_facts(metrics: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def source_key(path: str) -> str:
-    return hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+def source_key(spark: SparkSession, path: str) -> str:
+    """A short key of an input, the same for every spelling of its path."""
+    return hashlib.sha1(storage.resolved(spark, path).encode("utf-8")).hexdigest()[:16]
 
 
 def ingest_metrics_daily(
@@ -45,20 +47,16 @@ def ingest_metrics_daily(
     metrics = read_declared(spark, source_path, METRICS_DAILY, "metrics_daily")
     check_every_file(metrics, METRICS_DAILY)
     accepted, rejected = split_facts(metrics)
+    source = source_key(spark, source_path)
     # Rows of a day go together into few files, but a large day is split over tasks.
     (
-        accepted.withColumn("source", F.lit(source_key(source_path)))
+        accepted.withColumn("source", F.lit(source))
         .hint("rebalance", "event_local_dt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_local_dt", "source")
         .parquet(table_dir)
     )
-    (
-        rejected.withColumn("source", F.lit(source_key(source_path)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source")
-        .parquet(quarantine_dir)
-    )
+    # Written even without a row, so that a mended input leaves nothing of its old rejects.
+    rejected.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/source={source}")
     return accepted.select(*METRICS_DAILY.fieldNames())

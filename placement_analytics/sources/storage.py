@@ -33,6 +33,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_path(spark, path)))
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """The full path of something that exists, the same however it was spelled."""
+    return _fs(spark, path).resolvePath(_path(spark, path)).toString()
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     _fs(spark, path).mkdirs(_path(spark, path))
 

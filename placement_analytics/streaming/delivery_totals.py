@@ -2,9 +2,14 @@
 
 Both streams aggregate with Spark's state store and no watermark: every row
 counts whenever it arrives, and the state holds one entry per output key
-(site and day, with or without line item), not per fact. Each micro-batch
-writes the complete result under its batch id; readers take the newest
-committed batch, and a replayed batch overwrites its own earlier attempt.
+(site and day, with or without line item), not per fact.
+
+Totals per site and day are few. Each micro-batch writes all of them under its
+batch id; readers take the newest committed batch, and a replayed batch
+overwrites its own earlier attempt. Totals per line item grow with the
+inventory, so a batch merges only those it changed, into the days they belong
+to. They replace the earlier totals of the same keys, so a replayed batch leaves
+the same table.
 """
 
 from __future__ import annotations
@@ -14,8 +19,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from placement_analytics.operators.delivery import window_metrics
+from placement_analytics.plans.versioned_table import VersionedTable
 from placement_analytics.sources import storage
 from placement_analytics.sources.schemas import METRICS_DAILY
 from placement_analytics.sources.tables import ReportTables
@@ -81,6 +88,26 @@ def item_day_totals(facts: DataFrame) -> DataFrame:
     )
 
 
+ITEM_DAYS = T.StructType([f for f in METRICS_DAILY.fields if f.name in ("line_item_id", "sit_site_id", "event_local_dt", "prints_qty", "clicks_qty")])
+
+
+def _start_merging(totals: DataFrame, table: VersionedTable, checkpoint_dir: str):
+    keys = ["sit_site_id", "event_local_dt", "line_item_id"]
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read several times below.
+        batch.persist()
+        days = table.partitions_of(batch)
+        if days:
+            stored = table.read(days)
+            same = [stored[k].eqNullSafe(batch[k]) for k in keys]
+            table.replace(stored.join(batch, same, "left_anti").unionByName(batch))
+        batch.unpersist()
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
+    return writer.trigger(availableNow=True).start()
+
+
 def streaming_window_metrics(
     spark: SparkSession,
     tables: ReportTables,
@@ -96,10 +123,11 @@ def streaming_window_metrics(
     The stream knows nothing of windows or live items: both are applied to its
     totals on reading, so each refresh can ask for another instant or window.
     """
-    facts = _fact_stream(spark, source_path, max_files_per_trigger)
-    run_to_completion(_start_complete(item_day_totals(facts), output_dir, checkpoint_dir, True))
-    totals = read_totals(spark, output_dir, item_day_totals(spark.read.schema(METRICS_DAILY).parquet(source_path).limit(0)))
-    return window_metrics(replace(tables, metrics_daily=totals), None, time_window, as_of)
+    # No window holds facts without a day.
+    facts = _fact_stream(spark, source_path, max_files_per_trigger).filter("event_local_dt is not null")
+    table = VersionedTable(spark, f"{output_dir.rstrip('/')}/item_days", ITEM_DAYS, "event_local_dt")
+    run_to_completion(_start_merging(item_day_totals(facts), table, checkpoint_dir))
+    return window_metrics(replace(tables, metrics_daily=table.read()), None, time_window, as_of)
 
 
 def read_totals(spark: SparkSession, output_dir: str, empty: DataFrame) -> DataFrame:

@@ -79,15 +79,25 @@ def test_suite_and_backfill_at_an_instant_without_live_rows(spark, scratch):
     assert jobs.report_snapshots(spark, folder(), instants=[past], output_dir=os.path.join(scratch, "b")).count() == 0
 
 
-def test_backfill_skips_instants_already_written(spark, scratch):
+def test_a_stopped_backfill_goes_on_and_a_new_one_reads_new_facts(spark, scratch):
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    for name in ("line_item", "campaign", "site_timezone"):
+        read_table(spark, folder(), name).write.parquet(f"{tables}/{name}.parquet")
+    metrics = read_table(spark, folder(), "metrics_daily")
+    metrics.filter("line_item_id % 2 = 0").write.parquet(f"{tables}/metrics_daily.parquet")
     instants = ["2025-05-07T00:00:00Z", "2025-05-07T12:00:00Z"]
-    first = jobs.report_snapshots(spark, folder(), instants=instants[:1], output_dir=scratch)
-    written = os.path.join(scratch, "data", "instant_key=20250507T000000Z")
-    stamp = os.path.getmtime(written)
-    both = jobs.report_snapshots(spark, folder(), instants=instants, output_dir=scratch)
-    assert os.path.getmtime(written) == stamp
-    single = jobs.report_snapshots(spark, folder(), instants=instants[1:], output_dir=scratch)
-    assert both.count() == first.count() + single.count()
+    jobs.report_snapshots(spark, tables, instants=instants, output_dir=out)
+    # As if a second run had stopped after its first instant.
+    storage.write_text(spark, os.path.join(out, "_progress.json"), json.dumps(["20250507T000000Z"]))
+    first, second = (os.path.join(out, "data", f"instant_key=20250507T{t}0000Z") for t in ("00", "12"))
+    before = [os.path.getmtime(p) for p in (first, second)]
+    jobs.report_snapshots(spark, tables, instants=instants, output_dir=out)
+    assert os.path.getmtime(first) == before[0] and os.path.getmtime(second) > before[1]
+
+    metrics.filter("line_item_id % 2 = 1").write.mode("append").parquet(f"{tables}/metrics_daily.parquet")
+    again = jobs.report_snapshots(spark, tables, instants=instants, output_dir=out)
+    whole = jobs.report_snapshots(spark, folder(), instants=instants, output_dir=os.path.join(scratch, "whole"))
+    assert_same_rows(rows_of(again), rows_of(whole))
 
 
 def test_ingest_replaces_days_and_quarantines(spark, scratch):
@@ -114,6 +124,18 @@ def test_inputs_that_share_days_keep_each_others_rows(spark, scratch):
     assert spark.read.parquet(table).count() == accepted[0] + accepted[1]
 
 
+def test_a_mended_input_is_loaded_once_and_leaves_the_quarantine(spark, scratch):
+    source, table, quarantine = (os.path.join(scratch, n) for n in ("source", "t", "q"))
+    good = read_table(spark, folder(), "metrics_daily").filter("sit_site_id = 'MLA'").limit(40)
+    bad = good.limit(3).withColumn("sit_site_id", F.lit("somewhere"))
+    good.unionByName(bad).write.parquet(f"{source}/metrics_daily.parquet")
+    jobs.ingest_metrics_daily(spark, source, table, quarantine)
+    assert spark.read.parquet(quarantine).count() == 3
+    good.write.mode("overwrite").parquet(f"{source}/metrics_daily.parquet")
+    jobs.ingest_metrics_daily(spark, os.path.join(scratch, "t", "..", "source") + "/", table, quarantine)
+    assert spark.read.parquet(table).count() == 40 and spark.read.parquet(quarantine).isEmpty()
+
+
 def test_one_bad_file_among_good_ones_fails_the_load(spark, scratch):
     source = os.path.join(scratch, "metrics_daily.parquet")
     metrics = read_table(spark, folder(), "metrics_daily").limit(50)
