@@ -175,16 +175,19 @@ def live_rows_with_totals(
     as_of: _dt.datetime | str,
     extras: Iterable[str] = (),
 ) -> DataFrame:
-    """Every live row with zero-filled sums for each named offset range."""
+    """Every live row with zero-filled sums for each named offset range.
+
+    The sums travel as one array. A plan that needs them twice, for rows and for
+    cluster totals, then sums the same columns in both places, so Spark reads the
+    facts once and uses the result again.
+    """
     max_offset = max(last for _first, last in windows.values())
     clustered = priority_clusters(tables.line_item, tables.campaign, sites, as_of, extras)
     facts = facts_by_day_offset(tables.metrics_daily, tables.site_timezone, sites, as_of, max_offset)
-    totals = summed_by_offsets(facts, windows)
+    names = [f"{counter}_{suffix}" for suffix in windows for counter in ("impressions", "clicks")]
+    totals = summed_by_offsets(facts, windows).select("site_id", "line_item_id", F.array(*names).alias("_sums"))
     rows = clustered.join(totals, ["site_id", "line_item_id"], "left")
-    for suffix in windows:
-        rows = rows.withColumn(f"impressions_{suffix}", zero_if_null(F.col(f"impressions_{suffix}")))
-        rows = rows.withColumn(f"clicks_{suffix}", zero_if_null(F.col(f"clicks_{suffix}")))
-    return rows
+    return rows.withColumns({name: zero_if_null(F.col("_sums")[i]) for i, name in enumerate(names)}).drop("_sums")
 
 
 def performance_rows(

@@ -1,51 +1,6 @@
 -- Dashboard cluster tables in the default order (impressions descending).
 WITH recs AS (
-WITH docs AS (
-  SELECT snapshot_id, fetched_at, json(body) AS j FROM feed_snapshot WHERE json_valid(body)
-),
-arrays AS (
-  SELECT snapshot_id, fetched_at,
-         CASE WHEN json_type(j) = 'ARRAY' THEN j
-              WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.data') = 'ARRAY' THEN json_extract(j, '$.data') END AS a
-  FROM docs
-),
-elements AS (
-  SELECT snapshot_id, fetched_at, CAST(a AS JSON[]) AS items FROM arrays WHERE a IS NOT NULL
-),
-records AS (
-  SELECT snapshot_id, fetched_at, CAST(i - 1 AS INTEGER) AS record_index, items[i] AS r
-  FROM elements, generate_series(1, len(items)) t(i)
-  WHERE len(items) > 0 AND json_type(items[i]) = 'OBJECT'
-),
-fields AS (
-  SELECT snapshot_id, fetched_at, record_index, r,
-         json_extract(r, '$.site') AS site, json_extract(r, '$.c') AS c, json_extract(r, '$.li') AS li,
-         json_extract(r, '$.camp') AS camp, json_extract(r, '$.impr') AS impr, json_extract(r, '$.clk') AS clk,
-         json_extract(r, '$.ctr') AS ctr, json_extract(r, '$.owner') AS owner, json_extract(r, '$.end') AS "end",
-         json_extract(r, '$.ros') AS ros, json_extract(r, '$.impr_yd') AS impr_yd, json_extract(r, '$.clk_yd') AS clk_yd,
-         json_extract(r, '$.impr_td') AS impr_td, json_extract(r, '$.clk_td') AS clk_td,
-         json_extract(r, '$.li_name') AS li_name, json_extract(r, '$.camp_name') AS camp_name
-  FROM records
-)
-SELECT snapshot_id, fetched_at, record_index,
-       CASE WHEN site IS NULL OR json_type(site) = 'NULL' THEN NULL WHEN json_type(site) = 'VARCHAR' THEN site ->> '$' ELSE CAST(site AS VARCHAR) END AS site,
-       CASE WHEN c IS NULL OR json_type(c) = 'NULL' THEN NULL WHEN json_type(c) = 'VARCHAR' THEN c ->> '$' ELSE CAST(c AS VARCHAR) END AS c,
-       CASE WHEN json_type(li) IN ('BIGINT', 'UBIGINT') THEN CAST(li AS BIGINT)
-            WHEN json_type(li) = 'DOUBLE' AND CAST(li AS DOUBLE) = floor(CAST(li AS DOUBLE)) THEN CAST(CAST(li AS DOUBLE) AS BIGINT) END AS li,
-       CASE WHEN json_type(camp) IN ('BIGINT', 'UBIGINT') THEN CAST(camp AS BIGINT)
-            WHEN json_type(camp) = 'DOUBLE' AND CAST(camp AS DOUBLE) = floor(CAST(camp AS DOUBLE)) THEN CAST(CAST(camp AS DOUBLE) AS BIGINT) END AS camp,
-       CAST(COALESCE(CASE WHEN json_type(impr) IN ('BIGINT', 'UBIGINT') THEN CAST(impr AS BIGINT) WHEN json_type(impr) = 'DOUBLE' AND isfinite(CAST(impr AS DOUBLE)) THEN trunc(CAST(impr AS DOUBLE)) WHEN json_type(impr) = 'VARCHAR' AND regexp_matches(trim(impr ->> '$', E' \t\n\r'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN trunc(CAST(trim(impr ->> '$', E' \t\n\r') AS DOUBLE)) END, 0) AS BIGINT) AS impr, CAST(COALESCE(CASE WHEN json_type(clk) IN ('BIGINT', 'UBIGINT') THEN CAST(clk AS BIGINT) WHEN json_type(clk) = 'DOUBLE' AND isfinite(CAST(clk AS DOUBLE)) THEN trunc(CAST(clk AS DOUBLE)) WHEN json_type(clk) = 'VARCHAR' AND regexp_matches(trim(clk ->> '$', E' \t\n\r'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN trunc(CAST(trim(clk ->> '$', E' \t\n\r') AS DOUBLE)) END, 0) AS BIGINT) AS clk,
-       CASE WHEN json_type(ctr) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(ctr AS DOUBLE)
-            WHEN json_type(ctr) = 'VARCHAR' AND regexp_matches(trim(ctr ->> '$', E' \t\n\r'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
-            THEN CAST(trim(ctr ->> '$', E' \t\n\r') AS DOUBLE) END AS ctr,
-       CASE WHEN owner IS NULL OR json_type(owner) = 'NULL' THEN NULL WHEN json_type(owner) = 'VARCHAR' THEN owner ->> '$' ELSE CAST(owner AS VARCHAR) END AS owner,
-       CASE WHEN "end" IS NULL OR json_type("end") = 'NULL' THEN NULL WHEN json_type("end") = 'VARCHAR' THEN "end" ->> '$' ELSE CAST("end" AS VARCHAR) END AS "end",
-       COALESCE(json_type(ros) = 'BOOLEAN' AND CAST(ros AS BOOLEAN), false) AS ros,
-       CAST(COALESCE(CASE WHEN json_type(impr_yd) IN ('BIGINT', 'UBIGINT') THEN CAST(impr_yd AS BIGINT) WHEN json_type(impr_yd) = 'DOUBLE' AND isfinite(CAST(impr_yd AS DOUBLE)) THEN trunc(CAST(impr_yd AS DOUBLE)) WHEN json_type(impr_yd) = 'VARCHAR' AND regexp_matches(trim(impr_yd ->> '$', E' \t\n\r'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN trunc(CAST(trim(impr_yd ->> '$', E' \t\n\r') AS DOUBLE)) END, 0) AS BIGINT) AS impr_yd, CAST(COALESCE(CASE WHEN json_type(clk_yd) IN ('BIGINT', 'UBIGINT') THEN CAST(clk_yd AS BIGINT) WHEN json_type(clk_yd) = 'DOUBLE' AND isfinite(CAST(clk_yd AS DOUBLE)) THEN trunc(CAST(clk_yd AS DOUBLE)) WHEN json_type(clk_yd) = 'VARCHAR' AND regexp_matches(trim(clk_yd ->> '$', E' \t\n\r'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN trunc(CAST(trim(clk_yd ->> '$', E' \t\n\r') AS DOUBLE)) END, 0) AS BIGINT) AS clk_yd, CAST(COALESCE(CASE WHEN json_type(impr_td) IN ('BIGINT', 'UBIGINT') THEN CAST(impr_td AS BIGINT) WHEN json_type(impr_td) = 'DOUBLE' AND isfinite(CAST(impr_td AS DOUBLE)) THEN trunc(CAST(impr_td AS DOUBLE)) WHEN json_type(impr_td) = 'VARCHAR' AND regexp_matches(trim(impr_td ->> '$', E' \t\n\r'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN trunc(CAST(trim(impr_td ->> '$', E' \t\n\r') AS DOUBLE)) END, 0) AS BIGINT) AS impr_td, CAST(COALESCE(CASE WHEN json_type(clk_td) IN ('BIGINT', 'UBIGINT') THEN CAST(clk_td AS BIGINT) WHEN json_type(clk_td) = 'DOUBLE' AND isfinite(CAST(clk_td AS DOUBLE)) THEN trunc(CAST(clk_td AS DOUBLE)) WHEN json_type(clk_td) = 'VARCHAR' AND regexp_matches(trim(clk_td ->> '$', E' \t\n\r'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN trunc(CAST(trim(clk_td ->> '$', E' \t\n\r') AS DOUBLE)) END, 0) AS BIGINT) AS clk_td,
-       CASE WHEN li_name IS NULL OR json_type(li_name) = 'NULL' THEN NULL WHEN json_type(li_name) = 'VARCHAR' THEN li_name ->> '$' ELSE CAST(li_name AS VARCHAR) END AS li_name,
-       CASE WHEN camp_name IS NULL OR json_type(camp_name) = 'NULL' THEN NULL WHEN json_type(camp_name) = 'VARCHAR' THEN camp_name ->> '$' ELSE CAST(camp_name AS VARCHAR) END AS camp_name,
-       CASE WHEN upper(COALESCE(CASE WHEN json_type(li_name) = 'VARCHAR' THEN li_name ->> '$' WHEN json_type(li_name) NOT IN ('NULL') THEN CAST(li_name AS VARCHAR) END, '')) LIKE '%PRAIA%' THEN 1 ELSE 0 END AS praia
-FROM fields
+{feed_load}
 ),
 view AS (
   SELECT snapshot_id, record_index, site, c, li, camp, impr, clk, clk / NULLIF(impr, 0) AS ctr, owner, "end", ros,

@@ -90,3 +90,18 @@ def test_live_delivery_is_read_once(tables, rollup):
     branches = 2 if rollup is rollups.owner_concentration else 1
     assert sum("prints_qty" in scan for scan in scans) == branches
     assert sum("/line_item.parquet" in scan for scan in scans) == branches
+
+
+@pytest.mark.parametrize("result", [report.all_sites_report, report.report_matrix, rollups.owner_concentration])
+def test_rows_and_cluster_totals_share_one_scan_of_the_facts(spark, tables, result):
+    # Adaptive execution shows what it reuses only once it has run; large tables are not broadcast.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        plan = plan_text(result(tables, as_of=AS_OF))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum("prints_qty" in scan for scan in re.findall(r"FileScan parquet .*", plan)) == 1
