@@ -29,9 +29,10 @@ from placement_analytics.llm.workspace import Workspace
 
 TARGET_RECALL = 0.99
 # Vectors, chosen by a hash, that the codebooks are fitted on; every vector is indexed.
-SAMPLE_ROWS = 8192
+LEAST_SAMPLE = 8192
 CELL_ROWS = 512
-MOST_CODES = 64
+# Sampled vectors per code of a codebook, at least.
+CODE_ROWS = 16
 FITTING_ROUNDS = 10
 # Members and visitors of a cell that meet at a time.
 BLOCK_ROWS = 4096
@@ -79,6 +80,11 @@ def _codebook(rows: np.ndarray, codes: int, random: np.random.Generator) -> np.n
     return centres
 
 
+def _codes(rows: int) -> int:
+    """Codes of each codebook, so that cells stay equally full however many vectors there are."""
+    return max(round((rows / CELL_ROWS) ** 0.5), 1)
+
+
 def fit(sample: np.ndarray, rows: int, least_cosine: float, recall: float = TARGET_RECALL, seed: int = 3) -> MultiIndex:
     """Fit the codebooks to a sample of unit vectors and set the visits for ``rows`` vectors.
 
@@ -87,7 +93,7 @@ def fit(sample: np.ndarray, rows: int, least_cosine: float, recall: float = TARG
     walk tells how many cells reach the target recall.
     """
     random = np.random.default_rng(seed)
-    codes = int(np.clip(round((rows / CELL_ROWS) ** 0.5), 1, min(MOST_CODES, len(sample))))
+    codes = min(_codes(rows), len(sample))
     half = sample.shape[1] // 2
     index = MultiIndex(_codebook(sample[:, :half], codes, random), _codebook(sample[:, half:], codes, random), codes * codes)
     probes = sample[:1024]
@@ -105,26 +111,37 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _link_block(members: pa.Table, visitors: pa.Table, least_cosine: float) -> pa.Table:
-    """What visitors of a cell find there: how many vectors each links with, and links that connect them."""
+    """What visitors of a cell find there: links that connect them, and how many vectors each end links with.
+
+    A visitor counts the members it finds, and a member those visitors whose own cell it
+    does not visit in turn, so each pair counts once for both.
+    """
     names = ["a", "b", "links"]
     if not members.num_rows or not visitors.num_rows:
         return pa.table([pa.array([], pa.int64())] * 3, names=names)
     own, copies = members["first"].to_numpy(), members["copies"].to_numpy()
-    guests = visitors["first"].to_numpy()
+    guests, guest_copies = visitors["first"].to_numpy(), visitors["copies"].to_numpy()
+    homes, home = np.unique(visitors["home"].to_numpy(), return_inverse=True)
+    going = matrix(members["cells"], np.int64)
+    # Whether each member visits each of the cells that the visitors come from.
+    met_there = np.stack([(going == cell).any(axis=1) for cell in homes])
     there, coming = _unit(matrix(members["embedding"], np.float64)), _unit(matrix(visitors["embedding"], np.float64))
-    counts, left, right = np.zeros(len(guests), np.int64), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    counts, missed = np.zeros(len(guests), np.int64), np.zeros(len(own), np.int64)
+    left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for at in range(0, len(guests), 512):
         near = coming[at : at + 512] @ there.T >= least_cosine
         near &= guests[at : at + 512, None] != own
         counts[at : at + 512] = near @ copies
+        missed += guest_copies[at : at + 512] @ (near & ~met_there[home[at : at + 512]])
         guest, member = np.nonzero(near)
         a, b = star_links(guests[at : at + 512][guest], own[member])
         left.append(a)
         right.append(b)
     a, b = star_links(np.concatenate(left), np.concatenate(right))
-    # A visitor's count stands in a row that links it with itself.
-    met = counts > 0
-    found = ([guests[met], a], [guests[met], b], [counts[met], np.zeros(len(a), np.int64)])
+    # Counts stand in rows that link a vector with itself.
+    nodes, links = np.concatenate([guests, own]), np.concatenate([counts, missed])
+    nodes, links = nodes[links > 0], links[links > 0]
+    found = ([nodes, a], [nodes, b], [links, np.zeros(len(a), np.int64)])
     return pa.table([pa.array(np.concatenate(parts)) for parts in found], names=names)
 
 
@@ -140,10 +157,10 @@ def _found_links(classes: DataFrame, index: MultiIndex, least_cosine: float, wor
         return pd.Series(index.cell(_unit(np.stack(vectors.to_numpy()).astype(float))) if len(vectors) else [], dtype="int32")
 
     placed = workspace.save(classes.select("first", "copies", "embedding", home("embedding").alias("home"), visited("embedding").alias("cells")), f"placed{suffix}")
-    # One row per cell of the grid, whose size is bounded: how many blocks its members and its visitors fill.
+    # How many blocks the members and the visitors of each cell fill.
     members = placed.groupBy(F.col("home").alias("cell")).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("member_blocks"))
     guests = placed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("guest_blocks"))
-    blocks = F.broadcast(workspace.save(members.join(guests, "cell"), f"blocks{suffix}"))
+    blocks = workspace.save(members.join(guests, "cell"), f"blocks{suffix}")
 
     def some(of: str) -> Column:
         return F.pmod(F.xxhash64("first"), F.col(of))
@@ -152,8 +169,8 @@ def _found_links(classes: DataFrame, index: MultiIndex, least_cosine: float, wor
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(of) - 1))
 
     data = ["first", "copies", "embedding"]
-    left = placed.select(*data, F.col("home").alias("cell")).join(blocks, "cell").select(*data, "cell", some("member_blocks").alias("m"), every("guest_blocks").alias("g"))
-    right = placed.select(*data, F.explode("cells").alias("cell")).join(blocks, "cell").select(*data, "cell", every("member_blocks").alias("m"), some("guest_blocks").alias("g"))
+    left = placed.select(*data, "cells", F.col("home").alias("cell")).join(blocks, "cell").select(*data, "cells", "cell", some("member_blocks").alias("m"), every("guest_blocks").alias("g"))
+    right = placed.select(*data, "home", F.explode("cells").alias("cell")).join(blocks, "cell").select(*data, "home", "cell", every("member_blocks").alias("m"), some("guest_blocks").alias("g"))
     keys = ["cell", "m", "g"]
     # toDF gives the second side columns of its own, as both come from one table.
     met = left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
@@ -180,10 +197,11 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float
     # One row per vector length; a vector alone in its length has no neighbours to search.
     for length in classes.groupBy(F.size("embedding").alias("dims")).count().where("count > 1").orderBy("dims").collect():
         alike = classes.where(F.size("embedding") == length["dims"])
-        share = F.pmod(F.xxhash64("first"), F.lit(length["count"])) < SAMPLE_ROWS
-        sample = alike.where(share).select("first", "embedding").limit(2 * SAMPLE_ROWS).toPandas().sort_values("first")
+        size = max(LEAST_SAMPLE, CODE_ROWS * _codes(length["count"]))
+        share = F.pmod(F.xxhash64("first"), F.lit(length["count"])) < size
+        sample = alike.where(share).select("first", "embedding").limit(2 * size).toPandas().sort_values("first")
         if sample.empty:
-            sample = alike.select("first", "embedding").limit(SAMPLE_ROWS).toPandas()
+            sample = alike.select("first", "embedding").limit(size).toPandas()
         index = fit(_unit(np.stack(sample["embedding"].to_numpy())), length["count"], least_cosine, recall)
         found = found.unionByName(_found_links(alike, index, least_cosine, workspace, f"-{length['dims']}"))
     found = workspace.save(found, "found")

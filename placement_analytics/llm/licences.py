@@ -1,13 +1,12 @@
 """Licence notices in whole texts, found by a positional index of rare words.
 
 Every notice is a template: a run of words, some of which must stand exactly as
-they are (its key phrase). Document frequencies over the whole corpus tell
-which word of a key phrase is the rarest, and only that one is looked up in the
-texts. A text with the key phrase holds all its words, so the one looked up is
-also the rarest of them that this text holds, and no key phrase is missed. Each
-occurrence points to where the template would have to start; there the key
-phrase is verified and the template's words in place are counted. Everything
-runs as built-in Spark functions.
+they are (its key phrase). Document frequencies over the whole corpus rank the
+licence words. In each text that holds them, the rarest words of a key phrase are
+looked up; each of their places says where the template would have to start, and
+only a start on which all of them agree is a candidate. There the whole key phrase is
+verified and the template's words in place are counted. A key phrase that stands has
+all its words in place, so none is missed. Everything runs as built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -30,7 +29,8 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Opening words of common notices, the words that must stand in them, and the label.
+# Passages of common notices, the words that must stand in them, and the label. Those
+# after the opening words find a licence that was copied without its first lines.
 NOTICES = (
     ("this work is licensed under the gnu general public license version 3", "gnu general public license version 3", "gpl-3.0"),
     ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "gnu general public license", "gpl"),
@@ -43,8 +43,21 @@ NOTICES = (
     ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee", "isc"),
     ("redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms", "bsd"),
     ("this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license", "mpl-2.0"),
+    ("either version 3 of the license or at your option any later version", "either version 3 of the license", "gpl-3.0"),
+    ("this program is distributed in the hope that it will be useful but without any warranty", "distributed in the hope that it will be useful", "gpl"),
+    ("you may not use this file except in compliance with the license", "except in compliance with the license", "apache-2.0"),
+    ("software distributed under the license is distributed on an as is basis without warranties or conditions of any kind", "distributed on an as is basis", "apache-2.0"),
+    ("the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software", "this permission notice shall be included", "mit"),
+    ("the software is provided as is without warranty of any kind express or implied", "software is provided as is without warranty of any kind", "mit"),
+    ("the software is provided as is and the author disclaims all warranties with regard to this software", "the author disclaims all warranties", "isc"),
+    ("redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer", "redistributions of source code must retain", "bsd"),
+    ("redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer", "redistributions in binary form must reproduce", "bsd"),
+    ("if a copy of the mpl was not distributed with this file you can obtain one at", "copy of the mpl was not distributed", "mpl-2.0"),
 )
 
+# Rarest words of a key phrase whose places in a text are intersected.
+LOOKUPS = 3
+
 # Score of a text that names a licence outside any notice.
 PHRASE_SCORE = 0.5
 
@@ -75,22 +88,43 @@ def _texts(values: tuple[str, ...] | list[str]) -> Column:
     return F.array(*(F.lit(v) for v in values))
 
 
-def _postings(known: list[Template], frequency: dict[str, int]) -> dict[str, list[Column]]:
-    """Where the rarest word of each template's key phrase stands in the template, by word."""
-    postings: dict[str, list[Column]] = {}
-    for number, template in enumerate(known):
-        word = min(template.key, key=lambda w: (frequency.get(w, 0), w))
-        entry = F.struct(
+def _rarest(template: Template, frequency: dict[str, int]) -> list[str]:
+    return sorted(set(template.key), key=lambda w: (frequency.get(w, 0), w))[:LOOKUPS]
+
+
+def _index(known: list[Template], frequency: dict[str, int]) -> Column:
+    """Every template with the rarest words of its key phrase and where they stand in it."""
+
+    def entry(number: int, template: Template) -> Column:
+        lookups = [
+            F.struct(F.lit(w).alias("word"), F.lit(template.key_at + template.key.index(w)).alias("at")) for w in _rarest(template, frequency)
+        ]
+        return F.struct(
             F.lit(number).alias("template"),
-            F.lit(template.key_at + template.key.index(word)).alias("at"),
+            F.array(*lookups).alias("lookups"),
             _texts(template.words).alias("words"),
             _texts(template.key).alias("key"),
             F.lit(template.key_at).alias("key_at"),
             F.lit(template.label).alias("label"),
             F.lit(template.phrase).alias("phrase"),
         )
-        postings.setdefault(word, []).append(entry)
-    return postings
+
+    return F.array(*(entry(i, t) for i, t in enumerate(known)))
+
+
+def _starts(lookup: Column) -> Column:
+    """Where a template would have to start for each place of one of its words in a text."""
+    return F.transform(F.filter("places", lambda p: p["word"] == lookup["word"]), lambda p: p["pos"] - lookup["at"])
+
+
+def _candidates(index: Column) -> Column:
+    """Templates and starts on which all words looked up agree."""
+
+    def agreed(template: Column) -> Column:
+        first, others = template["lookups"][0], F.slice(template["lookups"], 2, LOOKUPS)
+        return F.aggregate(others, _starts(first), lambda starts, lookup: F.array_intersect(starts, _starts(lookup)))
+
+    return F.flatten(F.transform(index, lambda t: F.transform(agreed(t), lambda start: F.struct(start.alias("start"), t.alias("found")))))
 
 
 def scan(documents: DataFrame) -> DataFrame:
@@ -115,13 +149,12 @@ def scan(documents: DataFrame) -> DataFrame:
     # One number per word of a key phrase, however large the corpus.
     frequency = {r["word"]: r["n"] for r in counted.select(F.explode("held").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
 
-    postings = _postings(known, frequency)
-    index = F.create_map(*(x for word, entries in postings.items() for x in (F.lit(word), F.array(*entries))))
-    holding = rows.where(F.arrays_overlap("words", _texts(list(postings))))
-    # No text is without an element here; the outer form keeps Spark from splitting each text again to test that.
-    seen = holding.select("doc_id", "words", F.posexplode_outer("words").alias("pos", "word")).where(F.col("word").isin(*postings))
-    hits = seen.select("doc_id", "words", "pos", F.explode(index[F.col("word")]).alias("found"))
-    hits = hits.withColumn("start", F.col("pos") - F.col("found.at"))
+    looked_up = sorted({w for t in known for w in _rarest(t, frequency)})
+    placed = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("pos"))), lambda p: p["word"].isin(*looked_up))
+    holding = rows.where(F.arrays_overlap("words", _texts(sorted({_rarest(t, frequency)[0] for t in known}))))
+    # The outer form keeps Spark from searching each text once more to see whether anything is found.
+    found = F.explode_outer(_candidates(_index(known, frequency))).alias("hit")
+    hits = holding.withColumn("places", placed).select("doc_id", "words", found).where("hit is not null").select("doc_id", "words", "hit.start", "hit.found")
     key_start = F.col("start") + F.col("found.key_at")
     verified = (key_start >= 0) & (F.slice("words", F.greatest(key_start, F.lit(0)) + 1, F.size("found.key")) == F.col("found.key"))
     in_place = F.filter(F.col("found.words"), lambda w, i: F.get(F.col("words"), F.col("start") + i).eqNullSafe(w))

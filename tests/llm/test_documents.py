@@ -221,6 +221,33 @@ def test_every_key_phrase_of_a_notice_counts(spark):
         assert label in found[i].labels.split(",") and found[i].score > 0
 
 
+def test_notices_equal_a_search_at_every_word(spark):
+    # Made-up texts: scraps of notices among other licence words.
+    draw = random.Random(8)
+    known = licences.templates()
+    some = sorted({w for t in known for w in t.words})
+    texts = []
+    for _ in range(150):
+        scraps = [draw.choice(known).words for _ in range(3)] + [tuple(draw.choices(some, k=9))]
+        texts.append([w for scrap in scraps for w in scrap[draw.randrange(4) : draw.randrange(5, 30)]])
+    expected = {}
+    for i, words in enumerate(texts):
+        labels, score = set(), 0
+        for t in known:
+            for at in range(len(words)):
+                if tuple(words[at : at + len(t.key)]) == t.key:
+                    start = at - t.key_at
+                    held = sum(0 <= start + n < len(words) and words[start + n] == w for n, w in enumerate(t.words))
+                    labels.add(t.label)
+                    score = max(score, licences.PHRASE_SCORE if t.phrase else held / len(t.words))
+        expected[i] = ",".join(sorted(labels)), pytest.approx(score)
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: (r.labels, r.score) for r in licences.scan(frame).collect()} == expected
+    # The end of a licence without its opening lines.
+    tail = "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED."
+    assert licences.scan(spark.createDataFrame([(1, tail)], "doc_id long, text string")).first().labels == "mit"
+
+
 def test_quality_of_unseen_texts(spark):
     texts = [(i, prose(NORTH, 50 + i, i) if i % 2 else prose(NORTH, 50 + i, i).upper().replace(" ", "!! "), i % 2) for i in range(300)]
     texts += [(1000, None, None), (1001, "", 1)]

@@ -38,6 +38,21 @@ def test_links_equal_brute_force(table):
     assert embeddings.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_a_link_found_from_one_side_counts_for_both(spark, monkeypatch):
+    # Pairs far from each other, in so fine a grid that few neighbours are looked for.
+    monkeypatch.setattr(embeddings, "CELL_ROWS", 2)
+    random = np.random.default_rng(2)
+    one = random.normal(size=(300, 16))
+    other = one + random.normal(size=(300, 16)) * 0.35
+    cosine = (one * other).sum(axis=1) / np.linalg.norm(one, axis=1) / np.linalg.norm(other, axis=1)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([one, other]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in embeddings.near_duplicates(table, recall=0.5).collect()}
+    linked = [i for i in range(300) if found[i + 300].component_id == i]
+    assert 100 < len(linked) <= (cosine >= 0.9).sum()
+    assert all(found[i].n_links == found[i + 300].n_links == (i in linked) for i in range(300))
+
+
 def test_near_vectors_of_every_length_are_linked(spark):
     rows = [(i, [1.0, i / 100, 0.0]) for i in range(4)] + [(i, [0.0, 1.0, i / 1000, 0.0, 0.0]) for i in range(10, 13)] + [(20, [2.0]), (21, [3.0]), (22, [-1.0]), (30, [1.0, 0.0])]
     found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
