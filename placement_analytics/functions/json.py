@@ -70,7 +70,11 @@ def is_numeric_schema(schema: Column) -> Column:
 
 
 def scalar_text(value: Column) -> Column:
-    """A variant string as its text, a number as its JSON text, anything else null."""
+    """A variant string as its text, a number as its JSON text, anything else null.
+
+    A number has one text however it was written: decimals lose trailing zeros (``1.0``
+    gives ``1``), and those with an exponent are doubles (``1e3`` gives ``1000.0``).
+    """
     schema = F.schema_of_variant(value)
     return F.when(schema == "STRING", F.try_variant_get(value, "$", "string")).when(
         is_numeric_schema(schema), F.to_json(value)

@@ -12,6 +12,7 @@ from placement_analytics.functions.json import (
     json_text,
     json_value,
     member,
+    scalar_text,
 )
 from placement_analytics.functions.dates import utc_text
 from placement_analytics.operators.feed import feed_load
@@ -135,3 +136,10 @@ def test_repeated_members_are_valid_in_loaded_tables(spark, scratch):
 def test_the_last_representable_instant_prints_unchanged(spark):
     last = spark.sql("SELECT TIMESTAMP '9999-12-31 23:59:59.999999' AS t").select(utc_text(F.col("t")))
     assert last.first()[0] == "9999-12-31 23:59:59.999999"
+
+
+def test_scalars_as_text(spark):
+    texts = {'{"a":1.0}': "1", '{"a":1e3}': "1000.0", '{"a":2.50}': "2.5", '{"a":12}': "12", '{"a":"1.0"}': "1.0", '{"a":[1]}': None, '{"a":null}': None, "{}": None}
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = frame.select("t", scalar_text(member(json_value("t"), "a")).alias("text")).collect()
+    assert {r.t: r.text for r in found} == texts
