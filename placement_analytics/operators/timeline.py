@@ -1,13 +1,8 @@
 """The live inventory and the export report at many instants in one plan.
 
 Counts of live items follow from where flights begin and end in the list of
-instants, so they cost the same for one instant a day as for one an hour. The
-export needs its rows at every instant. Instead of one job per instant, each line-item row is paired only with the
-instants that fall inside its own flight (a filter over the small, fixed list
-of requested instants), so the work is one scan of each table however many
-instants are asked for, and no line item is ever paired with an instant at
-which it cannot be live. Facts are summed once per site, line item and day
-and joined to each instant's local day by key.
+instants, so they cost the same for one instant a day as for one an hour. The export
+needs its rows at every instant, but ranks most of them once a day.
 """
 
 from __future__ import annotations
@@ -57,32 +52,6 @@ def daily_instants(first_day: _dt.date, last_day: _dt.date, at: _dt.time) -> lis
     return out
 
 
-def clusters_at_instants(
-    line_item: DataFrame,
-    campaign: DataFrame,
-    instants: Sequence[_dt.datetime | str],
-    sites: Iterable[str] | None = None,
-) -> DataFrame:
-    """priority_clusters rows for every requested instant, with that instant in ``instant``."""
-    sites = config.check_sites(sites)
-    instants = check_instants(instants)
-    lo, hi = instant(instants[0]), instant(instants[-1])
-    items = slider_line_items(line_item, None, ("start_date",)).filter(
-        (F.col("start_date") <= hi) & (F.col("end_date") >= lo)
-    )
-    requested = F.array(*[instant(t) for t in instants])
-    paired = items.select(
-        "*",
-        F.explode(
-            F.filter(requested, lambda t: (t >= F.col("start_date")) & (t <= F.col("end_date")))
-        ).alias("instant"),
-    ).drop("start_date")
-    live = paired.join(eligible_campaigns(campaign, sites), "campaign_id", "inner")
-    return live.withColumn("priority_cluster", cluster_of()).withColumn(
-        "cluster_rank", cluster_rank(F.col("priority_cluster"))
-    )
-
-
 def instant_array(instants: Sequence[_dt.datetime]) -> Column:
     return F.array(*[instant(t) for t in instants])
 
@@ -168,50 +137,77 @@ SNAPSHOT_COLUMNS = (
 
 
 def snapshot_rows(tables: ReportTables, instants: Sequence[_dt.datetime | str]) -> DataFrame:
-    """Live rows at every instant with today's zero-filled impressions and clicks."""
+    """Live rows per local day of their site, with the day's impressions and clicks, zero-filled.
+
+    ``at`` holds the requested instants of the day at which the row is live, and
+    ``whole_day`` says whether that is all of them.
+    """
     instants = check_instants(instants)
     sites = config.SITE_CODES
-    live = clusters_at_instants(tables.line_item, tables.campaign, instants, sites)
-    requested = F.array(*[instant(t) for t in instants])
-    today = tables.site_timezone.filter(F.col("site_id").isin(*sites)).select(
-        "site_id", "tz", F.explode(requested).alias("instant")
-    ).select("site_id", "instant", local_date(F.col("instant"), F.col("tz")).alias("today"))
-    lo = instants[0].date() - _dt.timedelta(days=1)
-    hi = instants[-1].date() + _dt.timedelta(days=1)
+    # At most one row per site and requested instant.
+    days = (
+        tables.site_timezone.filter(F.col("site_id").isin(*sites))
+        .select("site_id", "tz", F.explode(instant_array(instants)).alias("instant"))
+        .groupBy("site_id", local_date(F.col("instant"), F.col("tz")).alias("today"))
+        .agg(F.sort_array(F.collect_list("instant")).alias("day_instants"))
+    )
+    meets_day = (F.col("start_date") <= F.element_at("day_instants", -1)) & (F.col("end_date") >= F.element_at("day_instants", 1))
+    live_at = F.filter("day_instants", lambda t: (t >= F.col("start_date")) & (t <= F.col("end_date")))
+    items = slider_line_items(tables.line_item, None, ("start_date",)).filter(
+        (F.col("start_date") <= instant(instants[-1])) & (F.col("end_date") >= instant(instants[0]))
+    )
+    live = (
+        items.join(eligible_campaigns(tables.campaign, sites), "campaign_id")
+        .join(F.broadcast(days), "site_id")
+        .filter(meets_day)
+        .withColumn("at", live_at)
+        .filter(F.size("at") > 0)
+        .withColumn("priority_cluster", cluster_of())
+    )
+    first, last = instants[0].date() - _dt.timedelta(days=1), instants[-1].date() + _dt.timedelta(days=1)
     daily = (
-        tables.metrics_daily.filter(
-            F.col("event_local_dt").between(F.lit(lo), F.lit(hi)) & F.col("sit_site_id").isin(*sites)
-        )
+        tables.metrics_daily.filter(F.col("event_local_dt").between(F.lit(first), F.lit(last)) & F.col("sit_site_id").isin(*sites))
         .groupBy(F.col("sit_site_id").alias("site_id"), "line_item_id", F.col("event_local_dt").alias("today"))
         .agg(F.sum("prints_qty").alias("_impr"), F.sum("clicks_qty").alias("_clk"))
     )
-    return (
-        live.join(F.broadcast(today), ["site_id", "instant"], "inner")
-        .join(daily, ["site_id", "line_item_id", "today"], "left")
-        .select(
-            "instant",
-            "site_id",
-            "priority_cluster",
-            "cluster_rank",
-            "line_item_id",
-            "campaign_id",
-            zero_if_null(F.col("_impr")).alias("impressions"),
-            zero_if_null(F.col("_clk")).alias("clicks"),
-            "owner",
-            "end_date",
-            "is_ros",
-        )
+    return live.join(daily, ["site_id", "line_item_id", "today"], "left").select(
+        "site_id",
+        "today",
+        "at",
+        (F.size("at") == F.size("day_instants")).alias("whole_day"),
+        "priority_cluster",
+        cluster_rank(F.col("priority_cluster")).alias("cluster_rank"),
+        "line_item_id",
+        "campaign_id",
+        zero_if_null(F.col("_impr")).alias("impressions"),
+        zero_if_null(F.col("_clk")).alias("clicks"),
+        "owner",
+        "end_date",
+        "is_ros",
     )
 
 
 def ranked_snapshots(rows: DataFrame, max_rows_per_cluster: int = config.EXPORT_ROWS_PER_CLUSTER) -> DataFrame:
-    """Cut snapshot rows to the top N per instant, site and cluster, with rounded shares."""
+    """The top N of every instant, site and cluster from the live rows per day, with rounded shares.
+
+    Rows that are live all day keep their order all day, so those beyond the first N
+    of them can never show and are dropped once a day. Only the rest, and rows that
+    start or end during the day, are looked at instant by instant.
+    """
     config.check_positive("max_rows_per_cluster", max_rows_per_cluster)
-    keys = ["instant", "site_id", "priority_cluster"]
-    sums = rows.groupBy(*keys).agg(F.sum("impressions").alias("_cluster_impressions"))
-    w = Window.partitionBy(*keys).orderBy(F.col("impressions").desc(), F.col("line_item_id").asc())
-    ranked = rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= max_rows_per_cluster)
-    return ranked.join(sums, keys, "inner").select(
+    day, keys = ["site_id", "priority_cluster", "today"], ["instant", "site_id", "priority_cluster"]
+    best_first = [F.col("impressions").desc(), F.col("line_item_id").asc()]
+
+    def top(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
+        ranked = candidates.withColumn("_rn", F.row_number().over(Window.partitionBy(*group).orderBy(*best_first)))
+        return ranked.filter(F.col("_rn") <= max_rows_per_cluster)
+
+    whole, part = rows.filter("whole_day"), rows.filter("not whole_day")
+    shown = top(whole, day).drop("_rn").unionByName(part).withColumn("instant", F.explode("at"))
+    all_day = whole.groupBy(*day).agg(F.sum("impressions").alias("_all_day"))
+    at_times = part.withColumn("instant", F.explode("at")).groupBy(*keys).agg(F.sum("impressions").alias("_at_times"))
+    in_cluster = zero_if_null(F.col("_all_day")) + zero_if_null(F.col("_at_times"))
+    return top(shown, keys).join(all_day, day, "left").join(at_times, keys, "left").select(
         "instant",
         "site_id",
         "priority_cluster",
@@ -223,7 +219,7 @@ def ranked_snapshots(rows: DataFrame, max_rows_per_cluster: int = config.EXPORT_
         "owner",
         utc_text(F.col("end_date")).alias("end_date"),
         "is_ros",
-        round6(ratio(F.col("impressions"), F.col("_cluster_impressions"))).alias("share_of_impressions"),
+        round6(ratio(F.col("impressions"), in_cluster)).alias("share_of_impressions"),
         site_order(F.col("site_id")).alias("_site_order"),
         "cluster_rank",
         "_rn",

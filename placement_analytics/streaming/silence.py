@@ -84,6 +84,8 @@ def silent_item_alerts(
     slider_flights(line_item, campaign).drop("priority_cluster", "owner").distinct().write.mode("overwrite").parquet(f"{base}/flights")
     flights = spark.read.parquet(f"{base}/flights")
 
+    written: set[str] = set()
+
     def clock(batch_id: int) -> dict[str, int] | None:
         path = f"{base}/clock/{batch_id}.json"
         return json.loads(storage.read_text(spark, path)) if storage.exists(spark, path) else None
@@ -100,8 +102,13 @@ def silent_item_alerts(
         if earlier:
             loads = loads.unionByName(spark.read.schema(_LOADS).parquet(f"{base}/latest/batch_id={batch_id - 1}"))
         due_alerts(flights, loads, wait, opened, before, now).write.mode("overwrite").parquet(f"{base}/alerts/batch_id={batch_id}")
-        loads.groupBy("line_item_id").agg(F.max("loaded").alias("loaded")).write.mode("overwrite").parquet(f"{base}/latest/batch_id={batch_id}")
+        latest = f"{base}/latest/batch_id={batch_id}"
+        loads.groupBy("line_item_id").agg(F.max("loaded").alias("loaded")).write.mode("overwrite").parquet(latest)
         storage.write_text(spark, f"{base}/clock/{batch_id}.json", json.dumps({"opened": opened, "now": now}))
+        # A repeated batch needs the loads of the one before it, but no older ones.
+        for older in written - {f"{base}/latest/batch_id={batch_id - 1}"}:
+            storage.remove_written_this_run(spark, older, written)
+        written.add(latest)
 
     stream = (
         spark.readStream.schema(METRICS_DAILY)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from placement_analytics import config, jobs
 from placement_analytics.functions.dates import instant
-from placement_analytics.operators import delivery, flights, forecast, outages, restatement, timeline
+from placement_analytics.operators import delivery, flights, forecast, outages, report, restatement, timeline
 from placement_analytics.operators.inventory import priority_clusters
 from placement_analytics.plans.campaign_history import campaign_versions, merge_campaigns, read_history
 from placement_analytics.plans.distinct_items import add_facts, distinct_items
@@ -72,6 +72,21 @@ def test_report_as_it_was_equals_the_report_over_what_was_known(tables):
     assert_same_rows(rows_of(got), expected)
 
 
+@pytest.mark.parametrize("most", [2, 200])
+def test_reports_at_instants_equal_single_reports(tables, most):
+    # Flights start and end between the instants of one local day.
+    instants = ["2025-05-06T18:00:00Z", "2025-05-07T03:30:00Z", "2025-05-07T11:00:00Z", "2025-05-07T23:00:00Z"]
+    columns = ["site_id", "priority_cluster", "line_item_id", "impressions", "clicks", "share_of_impressions"]
+    expected = []
+    for t in instants:
+        clusters = defaultdict(list)
+        for row in rows_of(report.all_sites_report(tables, t), columns):
+            clusters[row[:2]].append((config.to_instant(t).replace(tzinfo=None), *row))
+        for rows in clusters.values():
+            expected += sorted(rows, key=lambda r: (-r[4], r[3]))[:most]
+    assert_same_rows(rows_of(timeline.reports_at_instants(tables, instants, most), ["instant", *columns]), expected)
+
+
 def made_up_campaign(number, status, day):
     updated = None if day is None else dt.datetime(2025, 1, day, tzinfo=dt.timezone.utc)
     return (number, None, "MLA", status, "PROGRAMMATIC", None, None, 1, 1, None, updated)
