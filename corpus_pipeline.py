@@ -17,22 +17,27 @@ from placement_analytics.llm.workspace import Workspace
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop texts that are in no language known from the labelled ones, such as those without letters."""
     return languages.keep_identified(docs)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop texts that score below one half for quality, as learned from ``labels``."""
     return quality.keep_good(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document, that with the smallest doc_id, of each group of near copies."""
     return simhash.keep_one(docs, shingle_words=3, max_bits=3)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat or drop documents so that the sources' words come near their target weights."""
     return mixing.mixed_documents(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut token ids into sequences of power-of-two length; the columns are those of ``packing.pack``."""
     return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
 
 
