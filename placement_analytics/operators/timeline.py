@@ -96,6 +96,8 @@ def live_items_by_day(
     cluster = ["site_id", "priority_cluster"]
     live = (
         slider_line_items(tables.line_item, None, ("start_date",))
+        # A flight without a start is never live; one without an end has no instant before it.
+        .filter("start_date is not null")
         .withColumns({"begins": begins, "ends": ends})
         .filter("begins < ends")
         .join(eligible_campaigns(tables.campaign, config.check_sites(sites)), "campaign_id")

@@ -17,7 +17,7 @@ from placement_analytics.operators.inventory import priority_clusters
 from placement_analytics.plans.campaign_history import campaign_versions, merge_campaigns, read_history
 from placement_analytics.plans.distinct_items import add_facts, distinct_items
 from placement_analytics.sources.schemas import CAMPAIGN
-from placement_analytics.sources.tables import read_report_tables
+from placement_analytics.sources.tables import ReportTables, read_report_tables
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows, rows_of
 
@@ -150,6 +150,13 @@ def test_peak_lasts_while_the_number_stays(made_up_flights):
     assert tuple(row) == ("MLA", "PRIORIDAD_ALTA", 3, dt.datetime(2025, 1, 1, 9), dt.datetime(2025, 1, 1, 10))
 
 
+@pytest.mark.parametrize("missing", ["start_date", "end_date"])
+def test_flights_without_a_bound_are_never_live(made_up_flights, missing):
+    items, campaign = made_up_flights
+    tables = ReportTables(items.withColumn(missing, F.lit(None).cast("timestamp")), campaign, None, None)
+    assert timeline.live_items_by_day(tables, ["2025-01-01T06:00:00Z"]).collect() == []
+
+
 @pytest.mark.parametrize("source", ["made up", "odd"])
 def test_competitors_equal_all_pairs(spark, made_up_flights, source):
     if source == "odd":
