@@ -1,7 +1,7 @@
 """Data-quality checks on the dimension and fact tables.
 
-Each check is a single aggregation (or a join of pre-aggregated sides), so it
-runs with map-side partial aggregation and never gathers a key's rows in one
+Most checks are a single aggregation (or a join of pre-aggregated sides), so they
+run with map-side partial aggregation and never gather a key's rows in one
 task: the hot line item that carries a tenth of all facts is collapsed before
 any shuffle.
 """
@@ -93,13 +93,18 @@ def orphan_line_items(line_item: DataFrame, campaign: DataFrame) -> DataFrame:
 
 
 def orphan_delivery(metrics: DataFrame, line_item: DataFrame) -> DataFrame:
-    """Facts whose line item is unknown, per site and day, repeats included."""
-    known = line_item.select("line_item_id").distinct()
-    per_item = metrics.groupBy("sit_site_id", "event_local_dt", "line_item_id").agg(
-        F.count(F.lit(1)).alias("row_count"), F.sum("prints_qty").alias("prints"), F.sum("clicks_qty").alias("clicks")
-    )
+    """Facts whose line item is unknown, per site and day, repeats included.
+
+    Only the keys of known line items are held in memory; facts stream past them,
+    and only those of unknown line items are summed.
+    """
+    known = line_item.select("line_item_id").hint("shuffle_hash")
     return (
-        per_item.join(known, "line_item_id", "left_anti")
+        metrics.join(known, "line_item_id", "left_anti")
+        # A step of its own, so that the join may split the facts of a hot line item.
+        .repartition("sit_site_id", "event_local_dt", "line_item_id")
+        .groupBy("sit_site_id", "event_local_dt", "line_item_id")
+        .agg(F.count(F.lit(1)).alias("row_count"), F.sum("prints_qty").alias("prints"), F.sum("clicks_qty").alias("clicks"))
         .groupBy("sit_site_id", "event_local_dt")
         .agg(
             F.sum("row_count").alias("row_count"),

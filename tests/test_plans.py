@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from placement_analytics.operators import approx, report, rollups
+from placement_analytics.operators import approx, quality, report, rollups
 from placement_analytics.sources.tables import read_report_tables
 from tests.conftest import data_root
 
@@ -105,3 +105,8 @@ def test_rows_and_cluster_totals_share_one_scan_of_the_facts(spark, tables, resu
         for key, value in before.items():
             spark.conf.set(key, value)
     assert sum("prints_qty" in scan for scan in re.findall(r"FileScan parquet .*", plan)) == 1
+
+
+def test_orphans_are_found_before_facts_are_summed(tables):
+    below_join = plan_text(quality.orphan_delivery(tables.metrics_daily, tables.line_item)).split("ShuffledHashJoin")
+    assert len(below_join) == 2 and "Aggregate" not in below_join[1] and "Sort" not in below_join[1]
