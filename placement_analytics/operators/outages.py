@@ -19,6 +19,10 @@ from placement_analytics.functions.dates import instant, local_date
 from placement_analytics.functions.numbers import zero_if_null
 
 SERIES = ["site_id", "line_item_id"]
+# A positive number has as many binary digits as there are powers of two up to it.
+POWERS_OF_TWO = 2 ** np.arange(63, dtype=np.int64)
+# Values of series that are searched for level shifts together, few enough for a processor's cache.
+VALUES_AT_ONCE = 1 << 16
 
 
 def _daily_prints(metrics: DataFrame) -> DataFrame:
@@ -96,35 +100,72 @@ def delivery_gaps(line_item: DataFrame, metrics: DataFrame, site_timezone: DataF
     )
 
 
+def _cuts_side_by_side(series: list[np.ndarray], shortest: int, cost_of_cut: int) -> list[list[int]]:
+    """Cuts of several series at once, aligned at their ends: a way to cut never depends on what came before."""
+    n, count = max(map(len, series)), len(series)
+    levels = np.zeros((n, count), np.int32)
+    for i, own in enumerate(series):
+        levels[n - len(own) :, i] = own
+    kinds = np.unique(levels)
+    # The distance of the first t values from each level that occurs.
+    spent = np.zeros((len(kinds), n + 1, count), np.int32)
+    np.cumsum(np.abs(levels - kinds[:, None, None]), axis=1, out=spent[:, 1:])
+    # Best cost and number of cuts of the rest of the series from each position on, in one number.
+    unit = n + 1
+    best = np.zeros((n + 1, count), np.int64)
+    following = np.full((n + 1, count), n)
+    for start in range(n - shortest, -1, -1):
+        # The whole rest as one stretch has no cut, so it wins ties by its count.
+        best[start] = (spent[:, n] - spent[:, start]).min(axis=0).astype(np.int64) * unit
+        ends = slice(start + shortest, n - shortest + 1)
+        if ends.start < ends.stop:
+            cost = (spent[:, ends] - spent[:, start, None]).min(axis=0).astype(np.int64) * unit
+            cost += best[ends] + cost_of_cut * unit + 1
+            # The end goes along as the last digits, so the earliest of equal ones is taken.
+            cut, end = np.divmod((cost * unit + np.arange(ends.start, ends.stop)[:, None]).min(axis=0), unit)
+            cheaper = cut < best[start]
+            best[start][cheaper], following[start][cheaper] = cut[cheaper], end[cheaper]
+    found = []
+    for i, own in enumerate(series):
+        before, cuts = n - len(own), []
+        at = int(following[before, i])
+        while at < n:
+            cuts.append(at - before)
+            at = int(following[at, i])
+        found.append(cuts)
+    return found
+
+
+def all_level_cuts(series: list[np.ndarray], shortest: int, cost_of_cut: int) -> list[list[int]]:
+    """``level_cuts`` of every series; those of like length are searched together."""
+    found: list[list[int]] = [[] for _ in series]
+    by_length = sorted((i for i in range(len(series)) if len(series[i])), key=lambda i: -len(series[i]))
+    at = 0
+    while at < len(by_length):
+        together = by_length[at : at + max(1, VALUES_AT_ONCE // len(series[by_length[at]]))]
+        for i, cuts in zip(together, _cuts_side_by_side([series[i] for i in together], shortest, cost_of_cut)):
+            found[i] = cuts
+        at += len(together)
+    return found
+
+
 def level_cuts(levels: np.ndarray, shortest: int, cost_of_cut: int) -> list[int]:
     """Where to cut a series into stretches of steady level, as positions of the first value after each cut.
 
     The cost of a stretch is the sum of distances from its median. Of equally cheap
     ways the one with fewest cuts is taken, then the one that cuts earliest.
     """
-    n = len(levels)
-    kinds, index = np.unique(levels, return_inverse=True)
-    distance = np.abs(kinds[:, None] - kinds[None, :])
-    seen = np.zeros((n + 1, len(kinds)), np.int64)
-    seen[np.arange(1, n + 1), index] = 1
-    # The distance of the first t values from each level that occurs.
-    spent = np.cumsum(seen, axis=0) @ distance
-    # Best cost and number of cuts of the rest of the series from each position on, in one number.
-    unit = n + 1
-    best = np.full(n + 1, np.iinfo(np.int64).max // 4)
-    following = np.full(n + 1, n)
-    for start in range(n - shortest, -1, -1):
-        ends = np.arange(start + shortest, n + 1)
-        cost = (spent[ends] - spent[start]).min(axis=1) * unit
-        cost[:-1] += best[ends[:-1]] + cost_of_cut * unit + 1
-        # The whole rest as one stretch has no cut, so it wins ties by its count.
-        choice = int(np.argmin(cost))
-        best[start], following[start] = cost[choice], ends[choice]
-    cuts, at = [], int(following[0])
-    while at < n:
-        cuts.append(at)
-        at = int(following[at])
-    return cuts
+    return all_level_cuts([levels], shortest, cost_of_cut)[0]
+
+
+def _in_flight(first: np.ndarray, last: np.ndarray, day: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The days of all runs in order, and the impressions of each, from the days that have some."""
+    days = np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last)])
+    values = np.zeros(len(days), np.int64)
+    position = np.minimum(np.searchsorted(days, day), len(days) - 1)
+    within = days[position] == day
+    values[position[within]] = prints[within]
+    return days, values
 
 
 def delivery_level_shifts(
@@ -145,24 +186,32 @@ def delivery_level_shifts(
     """
     daily = _daily_prints(metrics)
     runs = _flight_runs(daily.filter("prints > 0"), line_item, site_timezone, config.to_instant(as_of))
-    # One entry per day of flight and line item, so an array is as long as the flight.
-    days = runs.select(*SERIES, F.explode(F.sequence("first", "last")).alias("day"))
-    series = (
-        days.join(daily, [*SERIES, "day"], "left")
-        .groupBy(*SERIES)
-        .agg(F.array_sort(F.collect_list(F.struct("day", zero_if_null(F.col("prints")).alias("prints")))).alias("days"))
-        .filter(F.size("days") >= 2 * shortest)
-        .select(*SERIES, "days.day", "days.prints")
+    # Arrays hold a line item's runs and the days it delivered on, never more than its days in flight and with facts.
+    flights = (
+        runs.groupBy(*SERIES)
+        .agg(
+            F.array_sort(F.collect_list(F.struct(F.unix_date("first").alias("first"), F.unix_date("last").alias("last")))).alias("runs"),
+            F.sum(F.datediff("last", "first") + 1).alias("length"),
+        )
+        .filter(F.col("length") >= 2 * shortest)
+    )
+    delivered = (
+        daily.filter("prints != 0").groupBy(*SERIES).agg(F.collect_list(F.struct(F.unix_date("day").alias("day"), "prints")).alias("delivered"))
     )
+    series = flights.join(delivered, SERIES).select(*SERIES, "runs.first", "runs.last", "delivered.day", "delivered.prints")
 
     def shifts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            dense = [_in_flight(*row) for row in batch[["first", "last", "day", "prints"]].itertuples(index=False)]
+            levels = [np.searchsorted(POWERS_OF_TWO, prints, side="right") for _days, prints in dense]
             found = []
-            for site, item, day, prints in batch.itertuples(index=False):
-                levels = np.array([int(p).bit_length() if p > 0 else 0 for p in prints])
-                cuts = level_cuts(levels, shortest, cost_of_cut)
-                means = [float(part.mean()) for part in np.split(prints, cuts)]
-                found += [(site, item, day[cut], means[i], means[i + 1]) for i, cut in enumerate(cuts)]
+            for site, item, (days, prints), cuts in zip(
+                batch["site_id"], batch["line_item_id"], dense, all_level_cuts(levels, shortest, cost_of_cut)
+            ):
+                if cuts:
+                    means = [float(part.mean()) for part in np.split(prints, cuts)]
+                    found += [(site, item, days[cut], means[i], means[i + 1]) for i, cut in enumerate(cuts)]
             yield pd.DataFrame(found, columns=[*SERIES, "shift_day", "mean_before", "mean_after"])
 
-    return series.mapInPandas(shifts, "site_id string, line_item_id bigint, shift_day date, mean_before double, mean_after double")
+    found = series.mapInPandas(shifts, "site_id string, line_item_id bigint, shift_day int, mean_before double, mean_after double")
+    return found.withColumn("shift_day", F.date_from_unix_date("shift_day"))

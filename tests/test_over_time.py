@@ -235,6 +235,13 @@ def test_level_cuts_are_the_best_of_all_ways():
             assert outages.level_cuts(levels, 3, 2) == plain_cuts(levels, 3, 2), levels
 
 
+def test_series_searched_together_are_cut_as_if_alone():
+    random = np.random.default_rng(6)
+    series = [np.repeat(random.integers(0, 5, 4), random.integers(0, 5, 4)) for _ in range(200)]
+    found = outages.all_level_cuts(series, 3, 2)
+    assert any(found) and found == [plain_cuts(levels, 3, 2) if len(levels) >= 3 else [] for levels in series]
+
+
 def test_lasting_shifts_are_found_and_single_spikes_are_not(spark):
     first = dt.date(2025, 1, 1)
     drop = [1000] * 10 + [10] * 10
