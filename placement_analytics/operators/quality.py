@@ -3,7 +3,7 @@
 Most checks are a single aggregation (or a join of pre-aggregated sides), so they
 run with map-side partial aggregation and never gather a key's rows in one
 task: the hot line item that carries a tenth of all facts is collapsed before
-any shuffle.
+any shuffle. Where hardly any rows share a key, rows are brought together first.
 """
 
 from __future__ import annotations
@@ -129,9 +129,14 @@ FACT_COLUMNS = (
 
 
 def fact_duplicate_rows(metrics: DataFrame) -> DataFrame:
-    """Whole fact rows that occur more than once, nulls equal to nulls."""
+    """Whole fact rows that occur more than once, nulls equal to nulls.
+
+    Few rows repeat, so counting them before they are dealt out would hold nearly
+    every row of a file in memory; equal rows are brought together first.
+    """
     return (
-        metrics.groupBy(*FACT_COLUMNS)
+        metrics.repartition(*FACT_COLUMNS)
+        .groupBy(*FACT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )

@@ -110,3 +110,8 @@ def test_rows_and_cluster_totals_share_one_scan_of_the_facts(spark, tables, resu
 def test_orphans_are_found_before_facts_are_summed(tables):
     below_join = plan_text(quality.orphan_delivery(tables.metrics_daily, tables.line_item)).split("ShuffledHashJoin")
     assert len(below_join) == 2 and "Aggregate" not in below_join[1] and "Sort" not in below_join[1]
+
+
+def test_repeated_facts_are_counted_after_they_met(tables):
+    _above, below_exchange = plan_text(quality.fact_duplicate_rows(tables.metrics_daily)).split("Exchange hashpartitioning")
+    assert "Aggregate" not in below_exchange
