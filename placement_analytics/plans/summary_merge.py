@@ -31,6 +31,8 @@ from placement_analytics.sources import storage
 KEYS = ("sit_site_id", "event_local_dt", "line_item_id")
 SUMMARY_COLUMNS = (*KEYS, "row_count", "prints", "clicks")
 DAY_PREFIX = "event_local_dt="
+# Tasks that share a large day, and so the most files it is written to.
+SLICES_PER_DAY = 16
 
 
 def _commits(spark: SparkSession, base: str) -> list[int]:
@@ -71,6 +73,20 @@ def summarize(facts: DataFrame) -> DataFrame:
     )
 
 
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """Sum rows of the summary's columns per key.
+
+    Dealt out by day and slice, rows of a key meet where their day is written, so they travel once.
+    """
+    return (
+        parts.withColumn("slice", F.pmod(F.xxhash64("line_item_id"), F.lit(SLICES_PER_DAY)))
+        .repartition("event_local_dt", "slice")
+        .groupBy(*KEYS, "slice")
+        .agg(*[F.sum(c).alias(c) for c in ("row_count", "prints", "clicks")])
+        .select(*SUMMARY_COLUMNS)
+    )
+
+
 def merge_increment(
     spark: SparkSession, metrics: DataFrame, summary_dir: str, up_to: _dt.datetime | str
 ) -> int:
@@ -83,24 +99,20 @@ def merge_increment(
     rows = metrics.filter(F.col("loaded_at") <= instant(up_to))
     if mark is not None:
         rows = rows.filter(F.col("loaded_at") > instant(mark))
-    newest = rows.agg(F.unix_micros(F.max("loaded_at")).alias("micros")).first()["micros"]
-    if newest is None:
+    # At most one entry per day.
+    loaded = rows.agg(
+        F.unix_micros(F.max("loaded_at")).alias("newest"), F.collect_set(F.col("event_local_dt").cast("string")).alias("days")
+    ).first()
+    if loaded["newest"] is None:
         return version
-    high_mark = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=newest)
-    increment = summarize(rows)
-    current = _read_days(spark, base, days)
-    merged = increment
-    if current is not None:
-        touched = increment.select("event_local_dt").distinct()
-        previous = current.join(touched, "event_local_dt", "left_semi")
-        merged = (
-            previous.unionByName(increment)
-            .groupBy(*KEYS)
-            .agg(F.sum("row_count").alias("row_count"), F.sum("prints").alias("prints"), F.sum("clicks").alias("clicks"))
-        )
+    high_mark = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=loaded["newest"])
+    parts = rows.select(*KEYS, F.lit(1).cast("bigint").alias("row_count"), F.col("prints_qty").alias("prints"), F.col("clicks_qty").alias("clicks"))
+    previous = _read_days(spark, base, {day: days[day] for day in loaded["days"] if day in days})
+    if previous is not None:
+        parts = parts.unionByName(previous)
     new_version = version + 1
     folder = f"{base}/v={new_version}"
-    merged.hint("rebalance", "event_local_dt").write.mode("overwrite").partitionBy("event_local_dt").parquet(folder)
+    merge_parts(parts).write.mode("overwrite").partitionBy("event_local_dt").parquet(folder)
     written = [n[len(DAY_PREFIX):] for n in storage.list_names(spark, folder) if n.startswith(DAY_PREFIX)]
     updated = {**days, **{day: new_version for day in written}}
     record = {"high_mark": utc_iso(high_mark), "version": new_version, "days": updated}

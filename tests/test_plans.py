@@ -6,6 +6,7 @@ import re
 import pytest
 
 from placement_analytics.operators import approx, quality, report, rollups
+from placement_analytics.plans import summary_merge
 from placement_analytics.sources.tables import read_report_tables
 from tests.conftest import data_root
 
@@ -115,3 +116,8 @@ def test_orphans_are_found_before_facts_are_summed(tables):
 def test_repeated_facts_are_counted_after_they_met(tables):
     _above, below_exchange = plan_text(quality.fact_duplicate_rows(tables.metrics_daily)).split("Exchange hashpartitioning")
     assert "Aggregate" not in below_exchange
+
+
+def test_summary_rows_travel_once_per_merge(spark):
+    parts = spark.createDataFrame([], "sit_site_id string, event_local_dt date, line_item_id long, row_count long, prints long, clicks long")
+    assert plan_text(summary_merge.merge_parts(parts.union(parts))).count("Exchange") == 1
