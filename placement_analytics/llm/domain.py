@@ -7,7 +7,9 @@ of their losses per letter; the lower, the closer the text is to the target.
 
 Every n-gram is counted under its own key, so the models are tables that grow
 with the corpus. Texts are handled in blocks: a block lists the n-grams it holds
-once each, and gets back their losses, not the whole models.
+once each, and gets back their losses, not the whole models. Texts move between
+machines once, compressed, to meet those losses; which of them belong to the
+target domain is sent to where they lie.
 """
 
 from __future__ import annotations
@@ -33,7 +35,8 @@ _START = "\x02"
 _BITS = 21
 # Letters in a block; each takes about 60 bytes while it is handled.
 BLOCK_CHARS = 3_000_000
-_COUNTED = "block long, number int, history long, letter int, everything long, target long, texts binary"
+_BLOCKS = "block long, doc_ids array<long>, texts binary"
+_COUNTED = "block long, number int, history long, letter int, everything long, target long"
 
 
 def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -63,37 +66,47 @@ def _packed(rows: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every block a row per n-gram with its counts, over all texts and over those of the target domain, and one row with the texts."""
+def _unpacked(packed: pa.BinaryScalar) -> list[str | None]:
+    return pa.ipc.open_stream(packed.as_buffer()).read_all().column(0).to_pylist()
+
+
+def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block, with the ids of its documents and their compressed texts."""
     block = TaskContext.get().partitionId() << 32
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+    for batch in batches:
+        for part, _ in slices(batch, 1, BLOCK_CHARS):
+            ids = pa.array([part.column(0).to_pylist()], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array([block]), ids, pa.array([_packed(part.select([1]))])], names=["block", "doc_ids", "texts"])
+            block += 1
+
+
+def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every block a row per n-gram with its counts, over all texts and over those at the places in the target domain."""
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
     names = [column.split()[0] for column in _COUNTED.split(", ")]
     for batch in batches:
-        for part, texts in slices(batch, 1, BLOCK_CHARS):
-            numbers, histories, letters, sizes = _grams(texts)
-            chosen = np.repeat(part.column(2).to_numpy(zero_copy_only=False).astype(bool), sizes)
+        for block, packed, places in zip(*batch.columns):
+            numbers, histories, letters, sizes = _grams(_unpacked(packed))
+            in_target = np.zeros(len(sizes), bool)
+            in_target[places.as_py() or []] = True
             n = len(histories)
-            counts = [np.bincount(of, minlength=n) for of in (numbers, numbers[chosen])]
-            columns = [np.full(n, block), np.arange(n), histories, letters, *counts, pa.nulls(n, pa.binary())]
+            counts = [np.bincount(of, minlength=n) for of in (numbers, numbers[np.repeat(in_target, sizes)])]
+            columns = [np.full(n, block.as_py()), np.arange(n), histories, letters, *counts]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
-            whole = [[block], *[[None]] * 5, [_packed(part.select([0, 1]))]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(whole, types)], names=names)
-            block += 1
 
 
 def _score_block(block: pa.Table, known: pa.Table) -> pa.Table:
     """Mean loss per letter of every text of a block under both models, from the losses of its n-grams."""
     out = []
-    for packed in block["texts"].to_pylist():
-        rows = pa.ipc.open_stream(packed).read_all()
-        numbers, histories, _, sizes = _grams(rows.column(1).to_pylist())
+    for doc_ids, packed in zip(block["doc_ids"], block["texts"]):
+        numbers, histories, _, sizes = _grams(_unpacked(packed))
         ends, means = np.cumsum(sizes), []
         for model in ("target_loss", "background_loss"):
             losses = np.zeros(len(histories))
             losses[known["number"].to_numpy()] = known[model].to_numpy()
             sums = np.concatenate([[0.0], np.cumsum(losses[numbers])])
             means.append((sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1))
-        out.append(pa.table([rows.column(0), pa.array(sizes), *map(pa.array, means)], names=["doc_id", "letters", "target_loss", "background_loss"]))
+        out.append(pa.table([doc_ids.values, pa.array(sizes), *map(pa.array, means)], names=["doc_id", "letters", "target_loss", "background_loss"]))
     return pa.concat_tables(out)
 
 
@@ -133,15 +146,16 @@ def score(documents: DataFrame, target: DataFrame) -> DataFrame:
     target domain.
     """
     workspace = Workspace(documents.sparkSession)
-    ids = target.select(F.col("doc_id").cast("long").alias("of")).where("of is not null").distinct().withColumn("in_target", F.lit(True))
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    marked = rows.join(ids, F.col("doc_id") == F.col("of"), "left").select("doc_id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
-    counted = workspace.save(marked.mapInArrow(_count_batches, _COUNTED), "counted")
-    grams = counted.where("history is not null")
+    blocks = workspace.save(rows.mapInArrow(_pack_batches, _BLOCKS), "blocks")
+    ids = target.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    members = blocks.select("block", F.posexplode("doc_ids").alias("place", "doc_id")).join(ids, "doc_id")
+    # Four bytes per document of the target domain, so that the texts need not move.
+    places = F.broadcast(members.groupBy("block").agg(F.collect_list("place").alias("places")))
+    marked = blocks.join(places, "block", "left").select("block", "texts", "places")
+    grams = workspace.save(marked.mapInArrow(_count_blocks, _COUNTED), "counted")
     counts = grams.groupBy("history", "letter").agg(F.sum("everything").alias("everything"), F.sum("target").alias("target"))
     losses = _losses(workspace.save(counts, "counts"))
     known = grams.select("block", "number", "history", "letter").join(losses, ["history", "letter"]).select("block", "number", "target_loss", "background_loss")
-    blocks = counted.where("history is null").select("block", "texts")
-    # toDF gives the second side columns of its own, as both come from one table.
-    scored = blocks.groupBy("block").cogroup(known.toDF(*known.columns).groupBy("block")).applyInArrow(_score_block, "doc_id long, letters long, target_loss double, background_loss double")
+    scored = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_score_block, "doc_id long, letters long, target_loss double, background_loss double")
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))

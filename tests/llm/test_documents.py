@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -12,6 +13,7 @@ from xxhash import xxh64_intdigest
 from placement_analytics.llm import domain, languages, licences, mixing, packing, quality, simhash, tokenfiles
 from placement_analytics.llm.graph import star_links
 from placement_analytics.llm.tokens import TextEncoder
+from placement_analytics.llm.workspace import Workspace
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, lang string, source string, copies int, size string"
@@ -269,6 +271,25 @@ def test_domain_scores_order_texts(spark, documents, nothing):
     assert domain.score(nothing, target).count() == 0
 
 
+def test_domain_texts_stay_in_place_while_they_are_counted(spark, monkeypatch, capsys):
+    documents = spark.createDataFrame([(i, prose(NORTH, 20, i)) for i in range(100)], "doc_id long, text string")
+    save = Workspace.save
+
+    def explained(self, frame, *args, **options):
+        frame.explain("formatted")
+        return save(self, frame, *args, **options)
+
+    monkeypatch.setattr(Workspace, "save", explained)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        domain.score(documents, documents.where("doc_id < 60"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]", capsys.readouterr().out)
+    assert moved and not [columns for columns in moved if "text" in columns]
+
+
 def plain_losses(texts, counted, scale):
     """Mean loss per letter of every text under a model counted in dictionaries over some of them."""
     grams, histories = Counter(), Counter()
