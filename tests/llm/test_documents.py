@@ -85,6 +85,23 @@ def test_texts_with_odd_characters_encode_as_a_whole(name):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_are_not_normalized_one_by_one(name):
+    encoder = TextEncoder(f"{TOKENIZERS}/{name}", 2)
+    texts = [prose(NORTH, 200, 1), prose(SOUTH, 200, 2).replace(" ", ", "), "Été über\nÀ la, ÿ! Straße"]
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    slowly = []
+
+    class Noted:
+        def encode_batch_fast(self, pieces, **options):
+            slowly.extend(pieces)
+            return tokenizer.encode_batch_fast(pieces, **options)
+
+    tokenizer, encoder.tokenizer = encoder.tokenizer, Noted()
+    assert encoder.encode(texts) == [np.array([*e.ids, 2], "<u4").tobytes() for e in whole]
+    assert set(slowly) <= set(".,;:!?")
+
+
 def test_token_files_round_trip(spark, documents, nothing, scratch):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     tokenfiles.write(documents, path, f"{scratch}/a")
