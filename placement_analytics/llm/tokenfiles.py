@@ -25,6 +25,8 @@ from placement_analytics.llm.workspace import Workspace
 LONGEST_CODE = 18
 BLOCK_IDS = 256
 _DECODED_BYTES = 2_000_000
+# Texts counted together; each count is as long as the vocabulary.
+_COUNTED_TEXTS = 64
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -110,8 +112,8 @@ def _encode_texts(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Ite
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, np.int64)
     for batch in batches:
-        for cell in batch.column(0):
-            own = np.bincount(np.frombuffer(cell.as_buffer(), "<u4"))
+        for first in range(0, batch.num_rows, _COUNTED_TEXTS):
+            own = np.bincount(np.frombuffer(b"".join(batch.column(0).slice(first, _COUNTED_TEXTS).to_pylist()), "<u4"))
             if len(own) > len(counts):
                 own, counts = counts, own
             counts[: len(own)] += own
@@ -182,11 +184,13 @@ def write(documents: DataFrame, tokenizer_file: str, path: str) -> None:
     of_id[counts["id"]] = counts["n"]
     lengths = code_lengths(of_id)
     schema = "doc_id long, n_tokens long, checkpoints binary, coded binary"
-    coded = tokens.mapInArrow(partial(_encode_ids, lengths=lengths), schema)
+    # Ordering reads its input twice, first to find the ranges; coding is done before.
+    coded = workspace.save(tokens.mapInArrow(partial(_encode_ids, lengths=lengths), schema), "coded")
+    workspace.drop("tokens")
     ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(_add_starts, f"{schema}, before long")
     ordered.withColumn("file", F.spark_partition_id()).write.parquet(f"{path}/ids")
     documents.sparkSession.range(1).select(F.lit(lengths.tobytes()).alias("lengths")).write.parquet(f"{path}/code")
-    workspace.drop("tokens")
+    workspace.drop("coded")
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:

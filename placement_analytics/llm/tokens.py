@@ -101,21 +101,21 @@ class TextEncoder:
         self.words = _WordEncoder(self.tokenizer)
         self.known: dict[str, bytes] = {}
 
-    def _encode_new(self, pieces: list[str]) -> Iterable[tuple[str, bytes]]:
+    def _learn(self, pieces: list[str]) -> None:
         column = pa.array(pieces, pa.string())
         plain = pc.match_substring_regex(column, _PLAIN)
         words, others = column.filter(plain), column.filter(pc.invert(plain)).to_pylist()
         if len(words):
-            yield from zip(words.to_numpy(zero_copy_only=False), self.words.encode(words))
-        for piece, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            yield piece, np.array(e.ids, "<u4").tobytes()
+            self.known.update(zip(words.to_numpy(zero_copy_only=False).tolist(), self.words.encode(words)))
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(others, encoded))
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         new = [piece for piece in pieces if piece not in self.known]
         if new:
             if len(self.known) + len(new) > REMEMBERED:
                 self.known = {piece: self.known[piece] for piece in pieces if piece in self.known}
-            self.known.update(self._encode_new(new))
+            self._learn(new)
         return [self.known[piece] for piece in pieces]
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:

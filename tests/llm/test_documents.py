@@ -102,6 +102,19 @@ def test_plain_words_are_not_normalized_one_by_one(name):
     assert set(slowly) <= set(".,;:!?")
 
 
+def test_ids_are_coded_once_for_ordering(documents, scratch, monkeypatch, capsys):
+    spread = type(documents).repartitionByRange
+
+    def explained(self, *columns):
+        self.explain()
+        return spread(self, *columns)
+
+    monkeypatch.setattr(type(documents), "repartitionByRange", explained)
+    tokenfiles.write(documents, f"{TOKENIZERS}/byte_bpe_50k.json", f"{scratch}/a")
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "MapInArrow" not in plan
+
+
 def test_token_files_round_trip(spark, documents, nothing, scratch):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     tokenfiles.write(documents, path, f"{scratch}/a")
